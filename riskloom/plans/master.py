@@ -33,6 +33,7 @@ from riskloom.operators.joins import (
 from riskloom.operators.master import joined_loans
 from riskloom.operators.repayment import repayment_summary as summarise_repayments
 from riskloom.operators.schedule import DEFAULT_AS_OF, installment_schedule as schedule_of, reconcile
+from riskloom.plans import sql_parts as _sql
 from riskloom.plans.inputs import loans_with_borrowers, master_table, raw_tables
 from riskloom.session import stage
 
@@ -161,3 +162,108 @@ def schedule_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date =
     """Missing, unexpected, repeated and conflicting installment records against the schedule."""
     raw = raw_tables(spark, data_dir)
     return reconcile(schedule_of(unique_loans(raw.loan_accounts), as_of), raw.installments)
+
+
+# Reference statements (DuckDB SQL over the raw tables as views) stating each job's result.
+
+MASTER_DATASET_SQL = f"WITH {_sql.MASTER_CTES}\nSELECT * FROM master"
+
+REPAYMENT_SUMMARY_SQL = f"WITH {_sql.REPAYMENTS}\nSELECT * FROM rep"
+
+INCOME_MEDIAN_BY_EMPLOYMENT_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS}, {_sql.LOANS_WITH_BORROWERS}
+SELECT employment_type, CAST(count(*) AS BIGINT) AS loans, CAST(count(annual_income) AS BIGINT) AS income_loans,
+       quantile_cont(annual_income, 0.5) AS median_income
+FROM lb WHERE employment_type IS NOT NULL GROUP BY employment_type
+"""
+
+CREDIT_SCORE_MEDIAN_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS}, {_sql.LOANS_WITH_BORROWERS}
+SELECT CAST(count(*) AS BIGINT) AS loans, CAST(count(credit_score) AS BIGINT) AS scored_loans,
+       quantile_cont(credit_score, 0.5) AS median_credit_score
+FROM lb
+"""
+
+WINSOR_CAPS_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS}, {_sql.UNIQUE_ACTIVITY}, {_sql.REPAYMENTS}, {_sql.BOOK},
+{_sql.JOINED}, {_sql.INCOME_FILLED},
+v AS (SELECT column_name, value FROM (SELECT annual_income, loan_amount, dti_ratio, avg_monthly_balance FROM filled)
+      UNPIVOT (value FOR column_name IN (annual_income, loan_amount, dti_ratio, avg_monthly_balance))),
+c AS (SELECT column_name, quantile_cont(value, 0.01) AS lower_cap, quantile_cont(value, 0.99) AS upper_cap
+      FROM v WHERE value IS NOT NULL GROUP BY column_name)
+SELECT c.column_name, c.lower_cap, c.upper_cap,
+       CAST(count(*) FILTER (WHERE v.value < c.lower_cap) AS BIGINT) AS below,
+       CAST(count(*) FILTER (WHERE v.value > c.upper_cap) AS BIGINT) AS above
+FROM c JOIN v ON c.column_name = v.column_name GROUP BY c.column_name, c.lower_cap, c.upper_cap
+"""
+
+LOAN_DERIVED_FEATURES_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS}, {_sql.UNIQUE_ACTIVITY}, {_sql.REPAYMENTS}, {_sql.BOOK},
+{_sql.JOINED}
+SELECT loan_id, loan_to_income_ratio, missed_installment_rate, customer_tenure_years, income_band, risk_band
+FROM ({_sql.derived_select('joined')})
+"""
+
+LOAN_EMI_SQL = f"""
+WITH {_sql.UNIQUE_LOANS},
+e AS (SELECT loan_id, emi_amount AS booked_emi,
+             round_even(CASE WHEN interest_rate = 0 THEN loan_amount / tenure_months
+                  ELSE loan_amount * (interest_rate / 1200e0) * pow(1e0 + interest_rate / 1200e0, tenure_months)
+                       / (pow(1e0 + interest_rate / 1200e0, tenure_months) - 1e0) END * 100e0, 0) / 100e0 AS computed_emi
+      FROM loans_u)
+SELECT loan_id, computed_emi, booked_emi, booked_emi - computed_emi AS emi_gap FROM e
+"""
+
+DEBT_TO_INCOME_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS}, {_sql.LOANS_WITH_BORROWERS},
+m AS (SELECT quantile_cont(annual_income, 0.5) AS med FROM lb),
+e AS (SELECT lb.*, m.med,
+             round_even(CASE WHEN interest_rate = 0 THEN loan_amount / tenure_months
+                  ELSE loan_amount * (interest_rate / 1200e0) * pow(1e0 + interest_rate / 1200e0, tenure_months)
+                       / (pow(1e0 + interest_rate / 1200e0, tenure_months) - 1e0) END * 100e0, 0) / 100e0 AS emi
+      FROM lb, m)
+SELECT loan_id,
+       round_even((coalesce(existing_debt, 0e0) + 12e0 * emi) / coalesce(annual_income, med) * 1000e0, 0) / 1000e0
+         AS computed_dti,
+       dti_ratio AS booked_dti
+FROM e
+"""
+
+SCORECARD_SCORES_SQL = f"WITH {_sql.SCORECARD}\nSELECT loan_id, z, probability, risk_tier FROM scores"
+
+LOAN_STATUS_CONSISTENCY_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}
+SELECT loan_status, is_default, CAST(count(*) AS BIGINT) AS loans,
+       coalesce((loan_status = 'Defaulted' AND is_default = 1)
+                OR (coalesce(loan_status <> 'Defaulted', true) AND is_default = 0), false) AS consistent
+FROM loans_u GROUP BY loan_status, is_default
+"""
+
+INSTALLMENT_SCHEDULE_SQL = f"""
+WITH {_sql.UNIQUE_LOANS},
+s AS (SELECT loan_id, CAST(i AS BIGINT) AS installment_no,
+             CAST(origination_date + to_months(CAST(i AS INTEGER)) AS DATE) AS due_date, emi_amount
+      FROM loans_u, range(1, CAST(greatest(tenure_months, 0) AS BIGINT) + 1) t(i))
+SELECT * FROM s WHERE due_date <= DATE '2026-06-24'
+"""
+
+SCHEDULE_RECONCILIATION_SQL = f"""
+WITH {_sql.UNIQUE_LOANS},
+s AS (SELECT loan_id, CAST(i AS BIGINT) AS installment_no,
+             CAST(origination_date + to_months(CAST(i AS INTEGER)) AS DATE) AS due_date
+      FROM loans_u, range(1, CAST(greatest(tenure_months, 0) AS BIGINT) + 1) t(i)),
+ex AS (SELECT DISTINCT loan_id, installment_no FROM s WHERE due_date <= DATE '2026-06-24'),
+rec AS (SELECT loan_id, installment_no, CAST(sum(c) AS BIGINT) AS n, CAST(count(*) AS BIGINT) AS m
+        FROM (SELECT loan_id, installment_no, due_date, emi_amount, payment_status, days_late, count(*) AS c
+              FROM installments WHERE installment_no IS NOT NULL
+              GROUP BY ALL)
+        GROUP BY loan_id, installment_no),
+j AS (SELECT coalesce(ex.loan_id, rec.loan_id) AS loan_id, coalesce(ex.installment_no, rec.installment_no) AS installment_no,
+             ex.loan_id IS NOT NULL AS expected, coalesce(rec.n, 0) AS n, coalesce(rec.m, 0) AS m
+      FROM ex FULL OUTER JOIN rec ON ex.loan_id = rec.loan_id AND ex.installment_no = rec.installment_no)
+SELECT loan_id, installment_no,
+       CASE WHEN NOT expected AND n > 0 THEN 'unexpected' WHEN expected AND n = 0 THEN 'missing'
+            WHEN expected AND m > 1 THEN 'conflicting' WHEN expected AND n > 1 AND m = 1 THEN 'repeated' END AS issue,
+       n AS records
+FROM j WHERE issue IS NOT NULL
+"""

@@ -22,6 +22,7 @@ from riskloom.operators.quality import (
 )
 from riskloom.operators.sampling import mask_shares
 from riskloom.plans.inputs import raw_tables
+from riskloom.plans import sql_parts as _sql
 from riskloom.session import scratch_path
 from riskloom.sources.schemas import LOAN_ACCOUNTS
 from riskloom.sources.tables import read_csv, write_csv
@@ -125,3 +126,170 @@ def validate_loans(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     checked = validate(flagged.select(*loans.columns, "_repeated_key", "_known"), "loan_id", rules)
     return _write_validated(checked, out_dir or scratch_path(spark, "loan-validation"),
                             "loans_clean", "loans_quarantine", "loan_id")
+
+
+# Reference statements (DuckDB SQL over the raw tables as views) stating each job's result.
+
+TABLE_SHAPES_SQL = """
+WITH s AS (
+  SELECT 'borrowers' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(13 AS INTEGER) AS column_count FROM borrowers
+  UNION ALL SELECT 'loan_accounts', count(*), 11 FROM loan_accounts
+  UNION ALL SELECT 'installments', count(*), 6 FROM installments
+  UNION ALL SELECT 'account_summaries', count(*), 6 FROM account_summaries)
+SELECT * FROM s UNION ALL SELECT 'all', CAST(sum(row_count) AS BIGINT), CAST(NULL AS INTEGER) FROM s
+"""
+
+NULL_PROFILE_SQL = """
+WITH cells AS (
+  SELECT 'borrowers' AS table_name, column_name, null_count FROM (
+    SELECT count(*) FILTER (WHERE customer_id IS NULL) AS customer_id, count(*) FILTER (WHERE name IS NULL) AS name,
+           count(*) FILTER (WHERE age IS NULL) AS age, count(*) FILTER (WHERE gender IS NULL) AS gender,
+           count(*) FILTER (WHERE state IS NULL) AS state,
+           count(*) FILTER (WHERE employment_type IS NULL) AS employment_type,
+           count(*) FILTER (WHERE education IS NULL) AS education,
+           count(*) FILTER (WHERE annual_income IS NULL OR isnan(annual_income)) AS annual_income,
+           count(*) FILTER (WHERE credit_score IS NULL OR isnan(credit_score)) AS credit_score,
+           count(*) FILTER (WHERE existing_loans_count IS NULL) AS existing_loans_count,
+           count(*) FILTER (WHERE existing_debt IS NULL OR isnan(existing_debt)) AS existing_debt,
+           count(*) FILTER (WHERE account_open_date IS NULL) AS account_open_date,
+           count(*) FILTER (WHERE city_tier IS NULL) AS city_tier FROM borrowers)
+    UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))
+  UNION ALL
+  SELECT 'loan_accounts', column_name, null_count FROM (
+    SELECT count(*) FILTER (WHERE loan_id IS NULL) AS loan_id, count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+           count(*) FILTER (WHERE loan_amount IS NULL OR isnan(loan_amount)) AS loan_amount,
+           count(*) FILTER (WHERE interest_rate IS NULL OR isnan(interest_rate)) AS interest_rate,
+           count(*) FILTER (WHERE tenure_months IS NULL) AS tenure_months,
+           count(*) FILTER (WHERE emi_amount IS NULL OR isnan(emi_amount)) AS emi_amount,
+           count(*) FILTER (WHERE loan_purpose IS NULL) AS loan_purpose,
+           count(*) FILTER (WHERE origination_date IS NULL) AS origination_date,
+           count(*) FILTER (WHERE dti_ratio IS NULL OR isnan(dti_ratio)) AS dti_ratio,
+           count(*) FILTER (WHERE loan_status IS NULL) AS loan_status,
+           count(*) FILTER (WHERE is_default IS NULL) AS is_default FROM loan_accounts)
+    UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))
+  UNION ALL
+  SELECT 'installments', column_name, null_count FROM (
+    SELECT count(*) FILTER (WHERE loan_id IS NULL) AS loan_id,
+           count(*) FILTER (WHERE installment_no IS NULL) AS installment_no,
+           count(*) FILTER (WHERE due_date IS NULL) AS due_date,
+           count(*) FILTER (WHERE emi_amount IS NULL OR isnan(emi_amount)) AS emi_amount,
+           count(*) FILTER (WHERE payment_status IS NULL) AS payment_status,
+           count(*) FILTER (WHERE days_late IS NULL) AS days_late FROM installments)
+    UNPIVOT (null_count FOR column_name IN (COLUMNS(*)))
+  UNION ALL
+  SELECT 'account_summaries', column_name, null_count FROM (
+    SELECT count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+           count(*) FILTER (WHERE avg_monthly_balance IS NULL OR isnan(avg_monthly_balance)) AS avg_monthly_balance,
+           count(*) FILTER (WHERE avg_monthly_inflow IS NULL OR isnan(avg_monthly_inflow)) AS avg_monthly_inflow,
+           count(*) FILTER (WHERE avg_monthly_outflow IS NULL OR isnan(avg_monthly_outflow)) AS avg_monthly_outflow,
+           count(*) FILTER (WHERE num_bounced_payments_last_year IS NULL) AS num_bounced_payments_last_year,
+           count(*) FILTER (WHERE num_active_credit_lines IS NULL) AS num_active_credit_lines FROM account_summaries)
+    UNPIVOT (null_count FOR column_name IN (COLUMNS(*))))
+SELECT table_name, column_name, CAST(null_count AS BIGINT) AS null_count FROM cells
+UNION ALL
+SELECT table_name, '*', CAST(sum(null_count) AS BIGINT) FROM cells GROUP BY table_name
+"""
+
+RAW_INGEST_QUALITY_SQL = """
+WITH b AS (SELECT customer_id, count(*) AS c FROM (SELECT DISTINCT * FROM borrowers) GROUP BY customer_id),
+l AS (SELECT loan_id, count(*) AS c FROM (SELECT DISTINCT * FROM loan_accounts) GROUP BY loan_id),
+i AS (SELECT loan_id, count(*) AS c FROM (SELECT DISTINCT * FROM installments) GROUP BY loan_id),
+a AS (SELECT customer_id, count(*) AS c FROM (SELECT DISTINCT * FROM account_summaries) GROUP BY customer_id)
+SELECT 'borrowers' AS table_name, (SELECT count(*) FROM borrowers) AS row_count,
+       (SELECT count(*) FROM borrowers) - (SELECT sum(c) FROM b) AS repeated_rows,
+       (SELECT count(*) FROM b) AS key_count, (SELECT count(*) FILTER (WHERE c >= 2) FROM b) AS conflicting_keys,
+       0 AS dangling_rows
+UNION ALL
+SELECT 'loan_accounts', (SELECT count(*) FROM loan_accounts), (SELECT count(*) FROM loan_accounts) - (SELECT sum(c) FROM l),
+       (SELECT count(*) FROM l), (SELECT count(*) FILTER (WHERE c >= 2) FROM l),
+       (SELECT count(*) FROM loan_accounts x WHERE NOT EXISTS (SELECT 1 FROM borrowers y WHERE y.customer_id = x.customer_id))
+UNION ALL
+SELECT 'installments', (SELECT count(*) FROM installments), (SELECT count(*) FROM installments) - (SELECT sum(c) FROM i),
+       (SELECT count(*) FROM i), (SELECT count(*) FILTER (WHERE c >= 2) FROM i),
+       (SELECT count(*) FROM installments x WHERE NOT EXISTS (SELECT 1 FROM loan_accounts y WHERE y.loan_id = x.loan_id))
+UNION ALL
+SELECT 'account_summaries', (SELECT count(*) FROM account_summaries),
+       (SELECT count(*) FROM account_summaries) - (SELECT sum(c) FROM a),
+       (SELECT count(*) FROM a), (SELECT count(*) FILTER (WHERE c >= 2) FROM a),
+       (SELECT count(*) FROM account_summaries x WHERE NOT EXISTS (SELECT 1 FROM borrowers y WHERE y.customer_id = x.customer_id))
+"""
+
+DEDUPE_LOANS_SQL = f"""
+WITH {_sql.UNIQUE_LOANS},
+n AS (SELECT loan_id, CAST(count(*) - 1 AS BIGINT) AS duplicate_rows FROM loan_accounts GROUP BY loan_id)
+SELECT u.*, n.duplicate_rows FROM loans_u u JOIN n USING (loan_id)
+"""
+
+DEDUPE_BORROWERS_SQL = f"""
+WITH {_sql.UNIQUE_BORROWERS},
+n AS (SELECT customer_id, CAST(count(*) - 1 AS BIGINT) AS duplicate_rows FROM borrowers GROUP BY customer_id)
+SELECT u.*, n.duplicate_rows FROM borrowers_u u JOIN n USING (customer_id)
+"""
+
+MASKED_BORROWERS_SQL = f"""
+WITH {_sql.UNIQUE_BORROWERS},
+r AS (SELECT *, row_number() OVER (ORDER BY md5('1:' || customer_id), customer_id) AS rk,
+             count(*) OVER () AS n FROM borrowers_u)
+SELECT customer_id,
+       CASE WHEN rk <= round_even(0.02e0 * n, 0) THEN NULL ELSE annual_income END AS annual_income,
+       CASE WHEN rk <= round_even(0.015e0 * n, 0) THEN NULL ELSE credit_score END AS credit_score,
+       CASE WHEN rk <= round_even(0.01e0 * n, 0) THEN NULL ELSE education END AS education,
+       CAST((rk <= round_even(0.02e0 * n, 0))::INT + (rk <= round_even(0.015e0 * n, 0))::INT
+            + (rk <= round_even(0.01e0 * n, 0))::INT AS INTEGER) AS masked_columns
+FROM r
+"""
+
+BORROWER_BANDS_SQL = f"""
+WITH {_sql.UNIQUE_BORROWERS}
+SELECT customer_id, annual_income, credit_score,
+       {_sql.INCOME_BAND.format(x='annual_income')} AS income_band,
+       {_sql.RISK_BAND.format(x='credit_score')} AS risk_band
+FROM borrowers_u
+"""
+
+LOAN_BOOK_JOIN_SQL = f"""
+WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS}, {_sql.UNIQUE_ACTIVITY}, {_sql.BOOK}
+SELECT * FROM book
+"""
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM loan_accounts"
+
+BORROWER_VALIDATION_SQL = """
+WITH k AS (SELECT customer_id, count(*) AS c FROM borrowers GROUP BY customer_id),
+f AS (
+  SELECT b.customer_id, list_filter([
+    CASE WHEN b.age < 18 OR b.age > 100 THEN 'bad_age' END,
+    CASE WHEN b.credit_score IS NOT NULL AND (b.credit_score < 300 OR b.credit_score > 900) THEN 'bad_score' END,
+    CASE WHEN b.annual_income IS NOT NULL AND NOT (b.annual_income > 0) THEN 'bad_income' END,
+    CASE WHEN regexp_matches(b.gender, '^\\s|\\s$') OR regexp_matches(b.state, '^\\s|\\s$')
+           OR regexp_matches(b.employment_type, '^\\s|\\s$') OR regexp_matches(b.city_tier, '^\\s|\\s$')
+           OR b.gender <> trim(b.gender, ' ' || chr(160)) OR b.state <> trim(b.state, ' ' || chr(160))
+           OR b.employment_type <> trim(b.employment_type, ' ' || chr(160)) OR b.city_tier <> trim(b.city_tier, ' ' || chr(160))
+         THEN 'untrimmed_text' END,
+    CASE WHEN coalesce(b.gender NOT IN ('Male', 'Female', 'Other'), true)
+           OR coalesce(b.employment_type NOT IN ('Salaried', 'Self-Employed', 'Business Owner', 'Unemployed', 'Retired'), true)
+           OR coalesce(b.city_tier NOT IN ('Tier 1', 'Tier 2', 'Tier 3'), true)
+           OR (b.education IS NOT NULL AND b.education NOT IN ('High School', 'Bachelor''s', 'Master''s', 'PhD', 'Diploma'))
+         THEN 'unknown_category' END,
+    CASE WHEN k.c > 1 THEN 'duplicate_key' END], lambda x: x IS NOT NULL) AS rules
+  FROM borrowers b JOIN k ON b.customer_id = k.customer_id)
+SELECT customer_id, array_to_string(rules, ',') AS failed_rules FROM f WHERE len(rules) > 0
+"""
+
+LOAN_VALIDATION_SQL = """
+WITH k AS (SELECT loan_id, count(*) AS c FROM loan_accounts GROUP BY loan_id),
+known AS (SELECT DISTINCT customer_id FROM borrowers),
+f AS (
+  SELECT l.loan_id, list_filter([
+    CASE WHEN coalesce(NOT (l.loan_amount > 0), true) THEN 'bad_amount' END,
+    CASE WHEN l.interest_rate < 0 OR l.interest_rate > 100 THEN 'bad_rate' END,
+    CASE WHEN coalesce(l.tenure_months NOT IN (6, 12, 18, 24, 36, 48, 60), true) THEN 'bad_tenure' END,
+    CASE WHEN coalesce(l.loan_status NOT IN ('Defaulted', 'Closed - Paid', 'Active'), true) THEN 'bad_status' END,
+    CASE WHEN (l.loan_status = 'Defaulted' AND l.is_default = 0)
+           OR (coalesce(l.loan_status <> 'Defaulted', true) AND l.is_default = 1) THEN 'status_conflict' END,
+    CASE WHEN l.loan_purpose IS NULL THEN 'missing_purpose' END,
+    CASE WHEN kn.customer_id IS NULL THEN 'unknown_customer' END,
+    CASE WHEN k.c > 1 THEN 'duplicate_key' END], lambda x: x IS NOT NULL) AS rules
+  FROM loan_accounts l JOIN k ON l.loan_id = k.loan_id LEFT JOIN known kn ON l.customer_id = kn.customer_id)
+SELECT loan_id, array_to_string(rules, ',') AS failed_rules FROM f WHERE len(rules) > 0
+"""
