@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.cleaning import (
     CAPPED_COLUMNS,
     apply_caps,
+    exact_quantiles,
     group_median_fill,
     overall_median_fill,
     winsor_caps,
@@ -70,6 +71,33 @@ def clean(joined: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     return add_derived_features(apply_caps(imputed, caps, CAPPED_COLUMNS)).select(*MASTER_COLUMNS)
 
 
+def cleaning_statistics(joined: DataFrame) -> dict[str, DataFrame]:
+    """The fill values and caps the cleaning step derives from the joined loans.
+
+    ``employment_medians`` (employment_type, median), ``score_median`` (one
+    row) and ``caps`` (column_name, lower_cap, upper_cap).  Saved next to a
+    model, they let new loans be cleaned exactly like the master table.
+    """
+    medians = exact_quantiles(joined, "annual_income", [0.5], ["employment_type"], out="_q").select(
+        "employment_type", F.col("_q")[0].alias("median"))
+    score = exact_quantiles(joined, "credit_score", [0.5], out="_q").select(F.col("_q")[0].alias("median"))
+    caps = winsor_caps(impute(joined), CAPPED_COLUMNS)
+    return {"employment_medians": medians, "score_median": score, "caps": caps}
+
+
+def apply_cleaning(joined: DataFrame, stats: dict[str, DataFrame]) -> DataFrame:
+    """Clean joined loans with saved statistics (same result as :func:`clean` on the data they came from)."""
+    med = stats["employment_medians"].select("employment_type", F.col("median").alias("_group_median"))
+    filled = joined.join(med, "employment_type", "left").select(*[
+        F.coalesce(F.col(c), F.col("_group_median")).alias(c) if c == "annual_income" else F.col(c)
+        for c in joined.columns])
+    score = stats["score_median"].select(F.col("median").alias("_overall_median"))
+    filled = filled.join(F.broadcast(score), F.lit(True), "left").select(*[
+        F.coalesce(F.col(c), F.col("_overall_median")).alias(c) if c == "credit_score" else F.col(c)
+        for c in joined.columns]).fillna({"education": "Unknown"})
+    return add_derived_features(apply_caps(filled, stats["caps"], CAPPED_COLUMNS)).select(*MASTER_COLUMNS)
+
+
 def build_master(raw: RawTables, stage: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """The cleaned loan-level master table, one row per loan_id.
 
@@ -81,9 +109,3 @@ def build_master(raw: RawTables, stage: Callable[[DataFrame, str], DataFrame] |
     if stage is not None:
         joined = stage(joined, "joined-loans")
     return clean(joined)
-
-
-def null_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Missing values per column of ``df`` (NaN counts as missing) plus a ``*`` total row."""
-    from riskloom.operators.quality import null_profile_of
-    return null_profile_of(df, table_name)

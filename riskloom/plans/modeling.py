@@ -19,8 +19,9 @@ from riskloom.functions.expressions import risk_tier
 from riskloom.operators import models as mdl
 from riskloom.operators.evaluation import roc_auc
 from riskloom.operators.sampling import stratified_split
-from riskloom.plans.inputs import _fingerprint, master_table
-from riskloom.session import scratch_path
+from riskloom.operators.master import cleaning_statistics, joined_loans
+from riskloom.plans.inputs import _fingerprint, master_table, raw_tables
+from riskloom.session import scratch_path, stage
 
 _TRAINED: dict[tuple, "TrainedModels"] = {}
 
@@ -66,7 +67,8 @@ class TrainedModels:
         return PipelineModel.load(self.model_path)
 
 
-def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300) -> TrainedModels:
+def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 300,
+                 master: DataFrame | None = None) -> TrainedModels:
     """Fit both models on training loans, compare them on test loans, save the winner, score every loan.
 
     Writes ``splits``, ``test_scores_<model>``, ``model_comparison``,
@@ -75,7 +77,8 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """
     root = out_dir or scratch_path(spark, "default-models")
     splits_path = os.path.join(root, "splits")
-    split_master(spark, data_dir).write.parquet(splits_path)
+    master = master if master is not None else master_table(spark, data_dir)
+    stratified_split(master, "is_default", "loan_id", 0.25, seed=42).write.parquet(splits_path)
     splits = spark.read.parquet(splits_path)
     train = splits.where(F.col("split") == "train").drop("split")
     test = splits.where(F.col("split") == "test").drop("split")
@@ -99,6 +102,7 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     comparison.write.parquet(os.path.join(root, "model_comparison"))
     model_path = os.path.join(root, "default_model")
     fitted[winner].write().save(model_path)
+    save_cleaning_statistics(spark, data_dir, model_path)
     best = PipelineModel.load(model_path)
     scored = mdl.predict_default(best, splits, keep=("loan_id", "customer_id", "is_default"),
                                  out="default_probability")
@@ -111,6 +115,20 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          winner, model_path, spark.read.parquet(os.path.join(root, "loan_risk_scores")), importances)
 
 
+def save_cleaning_statistics(spark: SparkSession, data_dir: str, model_path: str) -> None:
+    """Store the master table's fill values and caps beside the model, for scoring new loans."""
+    joined = stage(joined_loans(raw_tables(spark, data_dir)), "joined-loans")
+    for name, df in cleaning_statistics(joined).items():
+        df.write.parquet(os.path.join(model_path, "cleaning", name))
+
+
+def load_scoring_model(spark: SparkSession, model_path: str) -> tuple[PipelineModel, dict[str, DataFrame]]:
+    """The saved default model and the cleaning statistics stored with it."""
+    stats = {name: spark.read.parquet(os.path.join(model_path, "cleaning", name))
+             for name in ("employment_medians", "score_median", "caps")}
+    return PipelineModel.load(model_path), stats
+
+
 def trained(spark: SparkSession, data_dir: str) -> TrainedModels:
     """The training run for ``data_dir`` in this application, fitted on first use."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _fingerprint(data_dir))
