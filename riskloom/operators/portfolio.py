@@ -143,3 +143,28 @@ def forecast_calendar(series: DataFrame, periods: int = 6, keys: Sequence[str] =
     future = last.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("_i"), "_last").select(
         *keys, F.add_months("_last", F.col("_i")).alias("ds"), F.lit(True).alias("is_future"))
     return history.unionByName(future)
+
+
+def vintage_delinquency(loans: DataFrame, installments: DataFrame) -> DataFrame:
+    """Cumulative delinquency per origination-quarter cohort and month on book.
+
+    For month on book ``k``: loans of the cohort with at least ``k``
+    installments on record, how many of them had missed an installment
+    numbered ``k`` or lower, and that share.  Per-loan counters are reduced
+    first (map-side combined), then each loan contributes one row per month
+    it has been observed, aggregated per (cohort, month).
+    """
+    recorded = installments.where(F.col("installment_no").isNotNull()).distinct()
+    per_loan = recorded.groupBy("loan_id").agg(
+        F.max("installment_no").alias("observed"),
+        F.min(F.when(F.col("payment_status") == F.lit("Missed"), F.col("installment_no"))).alias("first_missed"))
+    cohorts = loans.select("loan_id", F.concat(F.year("origination_date").cast("string"), F.lit("-Q"),
+                                                F.quarter("origination_date").cast("string")).alias("cohort"))
+    joined = cohorts.join(per_loan, "loan_id", "inner").where(F.col("observed") >= 1)
+    exploded = joined.select("cohort", "first_missed",
+                             F.explode(F.sequence(F.lit(1).cast("long"), F.col("observed"))).alias("months_on_book"))
+    return (exploded.groupBy("cohort", "months_on_book")
+            .agg(F.count(F.lit(1)).cast("long").alias("loans_observed"),
+                 F.count_if(F.col("first_missed") <= F.col("months_on_book")).cast("long").alias("delinquent_loans"))
+            .select("cohort", F.col("months_on_book").cast("int"), "loans_observed", "delinquent_loans",
+                    (F.col("delinquent_loans") / F.col("loans_observed")).alias("delinquency_rate")))

@@ -171,3 +171,24 @@ FORECAST_CALENDAR_SQL = _M + """, b AS (SELECT min(CAST(date_trunc('month', orig
 SELECT CAST(unnest(generate_series(lo, hi - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS ds, false AS is_future FROM b
 UNION ALL
 SELECT CAST(unnest(generate_series(hi, hi + INTERVAL 5 MONTH, INTERVAL 1 MONTH)) AS DATE), true FROM b"""
+
+
+def vintage_delinquency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative delinquency by origination quarter and month on book, from installment records."""
+    from riskloom.operators.joins import unique_loans
+    from riskloom.plans.inputs import raw_tables
+    raw = raw_tables(spark, data_dir)
+    return pf.vintage_delinquency(unique_loans(raw.loan_accounts), raw.installments)
+
+
+VINTAGE_DELINQUENCY_CURVE_SQL = f"""WITH {_sql.UNIQUE_LOANS},
+r AS (SELECT DISTINCT * FROM installments WHERE installment_no IS NOT NULL),
+p AS (SELECT loan_id, max(installment_no) AS observed,
+             min(installment_no) FILTER (WHERE payment_status = 'Missed') AS first_missed FROM r GROUP BY loan_id),
+c AS (SELECT l.loan_id, CAST(year(l.origination_date) AS VARCHAR) || '-Q' || CAST(quarter(l.origination_date) AS VARCHAR)
+             AS cohort, p.observed, p.first_missed FROM loans_u l JOIN p ON l.loan_id = p.loan_id WHERE p.observed >= 1),
+e AS (SELECT cohort, first_missed, k FROM c, range(1, observed + 1) t(k))
+SELECT cohort, CAST(k AS INTEGER) AS months_on_book, CAST(count(*) AS BIGINT) AS loans_observed,
+       CAST(count(*) FILTER (WHERE first_missed <= k) AS BIGINT) AS delinquent_loans,
+       CAST(count(*) FILTER (WHERE first_missed <= k) AS DOUBLE) / count(*) AS delinquency_rate
+FROM e GROUP BY cohort, k"""

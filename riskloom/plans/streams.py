@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.plans import sql_parts as _sql
 from riskloom.plans.inputs import raw_tables
 from riskloom.session import scratch_path
 from riskloom.sources.tables import table_path
@@ -43,3 +44,20 @@ def streaming_loan_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     return jobs.loan_scoring_stream(spark, table_path(data_dir, "loan_accounts"), raw.borrowers,
                                     raw.account_summaries, raw.installments, model, cleaning,
                                     out_dir or scratch_path(spark, "scoring-stream"))
+
+
+# Reference statements (DuckDB SQL over the raw tables as views) stating each job's final result.
+
+STREAMING_ORIGINATION_TRENDS_SQL = f"""WITH {_sql.UNIQUE_LOANS}
+SELECT strftime(origination_date, '%Y-%m') AS origination_month, CAST(count(*) AS BIGINT) AS loans_originated,
+       sum(loan_amount) AS total_disbursed, avg(is_default) AS default_rate
+FROM loans_u GROUP BY origination_month"""
+
+STREAMING_DEFAULT_RATE_BY_RISK_BAND_SQL = f"""WITH {_sql.UNIQUE_LOANS}, {_sql.UNIQUE_BORROWERS},
+b AS (SELECT l.is_default, {_sql.RISK_BAND.format(x='u.credit_score')} AS risk_band
+      FROM loans_u l JOIN borrowers_u u ON l.customer_id = u.customer_id)
+SELECT risk_band, CAST(count(*) AS BIGINT) AS loans, CAST(sum(is_default) AS BIGINT) AS defaults,
+       CAST(sum(is_default) AS DOUBLE) / count(*) AS default_rate
+FROM b WHERE risk_band IS NOT NULL GROUP BY risk_band"""
+
+STREAMING_INSTALLMENT_DEDUPE_SQL = "SELECT DISTINCT * FROM installments"
