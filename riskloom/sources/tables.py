@@ -74,6 +74,11 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+# Reader-side null marker.  The CSV parser reports an unquoted empty field as this
+# token (so it becomes null) and a quoted "" as the empty string.
+NULL_TOKEN = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read header CSV written by :func:`write_csv` with a declared schema.
 
@@ -82,6 +87,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("nullValue", NULL_TOKEN)
+            .option("emptyValue", "")
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd")

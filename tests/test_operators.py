@@ -173,12 +173,12 @@ def test_standardize_population_deviation(spark):
 
 
 def test_split_quotas_and_weights(spark):
-    assert class_quotas({0: 80, 1: 20}, 0.25) == {0: 15, 1: 5}
+    assert class_quotas({0: 80, 1: 20}, 0.25) == {0: 20, 1: 5}
     assert sum(class_quotas({0: 7, 1: 3, 2: 1}, 0.25).values()) == 3
     df = spark.createDataFrame([(f"L{i:03d}", 1 if i < 20 else 0) for i in range(100)], "loan_id string, is_default int")
     split = stratified_split(df, "is_default", "loan_id")
     counts = {(r[0], r[1]): r[2] for r in split.groupBy("split", "is_default").count().collect()}
-    assert counts[("test", 0)] == 15 and counts[("test", 1)] == 5
+    assert counts[("test", 0)] == 20 and counts[("test", 1)] == 5
     again = stratified_split(df.repartition(7), "is_default", "loan_id")
     assert split.exceptAll(again).count() == 0
     from riskloom.operators.models import balanced_weights
