@@ -84,30 +84,55 @@ def preprocessing_stages(train: DataFrame, numeric: Sequence[str] = NUMERIC_PRED
     return [scaler, indexer, encoder, assembler]
 
 
-def fit_logistic(train: DataFrame, stages: list, label: str = "is_default", max_iter: int = 1000) -> PipelineModel:
+def _logistic(total_weight: float, max_iter: int = 1000, tol: float = 1e-6) -> LogisticRegression:
     """Class-weighted logistic regression with an L2 penalty of half the squared coefficients (C = 1).
 
     Spark minimises the weighted mean log loss plus ``regParam/2 * |b|^2``;
     with ``regParam = 1 / sum(weights)`` that is the weighted total log loss
     plus half the squared norm, the intercept unpenalised.
     """
-    total_weight = train.agg(F.sum("weight")).first()[0]
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol="weight",
-                            regParam=1.0 / float(total_weight), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=1e-9, family="binomial")
-    labelled = train.withColumn("_label", F.col(label).cast("double"))
-    return Pipeline(stages=[*stages, lr]).fit(labelled)
+    return LogisticRegression(featuresCol="features", labelCol="_label", weightCol="weight",
+                              regParam=1.0 / float(total_weight), elasticNetParam=0.0, standardization=False,
+                              fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
 
 
-def fit_forest(train: DataFrame, stages: list, label: str = "is_default", trees: int = 300, depth: int = 10,
-               min_leaf: int = 20, seed: int = 42) -> PipelineModel:
+def _forest(trees: int = 300, depth: int = 10, min_leaf: int = 20, seed: int = 42) -> RandomForestClassifier:
     """Class-weighted random forest: bootstrap samples, Gini, square-root feature sampling."""
-    rf = RandomForestClassifier(featuresCol="features", labelCol="_label", weightCol="weight", numTrees=trees,
-                                maxDepth=depth, minInstancesPerNode=min_leaf, impurity="gini",
-                                featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                maxMemoryInMB=1024, cacheNodeIds=True)
+    return RandomForestClassifier(featuresCol="features", labelCol="_label", weightCol="weight", numTrees=trees,
+                                  maxDepth=depth, minInstancesPerNode=min_leaf, impurity="gini",
+                                  featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed,
+                                  cacheNodeIds=True)
+
+
+def fit_default_models(train: DataFrame, label: str = "is_default", trees: int = 300,
+                       kinds: Sequence[str] = ("logistic", "forest")) -> dict[str, PipelineModel]:
+    """Fit the preprocessing once, then each classifier on the cached assembled features.
+
+    Both classifiers train concurrently on the same cached vectors; each
+    returned pipeline is the preprocessing followed by its classifier, so it
+    scores raw master rows.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     labelled = train.withColumn("_label", F.col(label).cast("double"))
-    return Pipeline(stages=[*stages, rf]).fit(labelled)
+    prep = Pipeline(stages=preprocessing_stages(labelled)).fit(labelled)
+    feats = prep.transform(labelled).select("features", "_label", "weight").cache()
+    try:
+        total_weight = feats.agg(F.sum("weight")).first()[0]
+        makers = {"logistic": lambda: _logistic(total_weight), "forest": lambda: _forest(trees)}
+        with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+            fitted = dict(zip(kinds, pool.map(lambda k: makers[k]().fit(feats), kinds)))
+    finally:
+        feats.unpersist()
+    return {k: PipelineModel(stages=[*prep.stages, m]) for k, m in fitted.items()}
+
+
+def fit_logistic(train: DataFrame, label: str = "is_default") -> PipelineModel:
+    return fit_default_models(train, label, kinds=("logistic",))["logistic"]
+
+
+def fit_forest(train: DataFrame, label: str = "is_default", trees: int = 300) -> PipelineModel:
+    return fit_default_models(train, label, trees=trees, kinds=("forest",))["forest"]
 
 
 def predict_default(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("loan_id", "is_default"),

@@ -74,33 +74,29 @@ def box_stats(master: DataFrame, cols: Sequence[str] = BOX_COLUMNS, by: str = "i
 def correlation_matrix(master: DataFrame, variables: Sequence[str] = CORRELATION_VARIABLES) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both values are present.
 
-    One aggregation pass computes every pair.  A pair with under two rows or
+    Each row is unpivoted into one (pair, x, y) record per unordered pair and
+    the pairs are aggregated together; partial aggregation leaves one small
+    row per pair and task before the shuffle.  A pair with under two rows or
     a constant variable gives null instead of a division error.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(variables):
-        for b in variables[i:]:
-            x = F.col(a).cast("double")
-            y = F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            xa, yb = F.when(both, x), F.when(both, y)
-            tag = f"{i}_{variables.index(b)}"
-            aggs += [F.covar_samp(xa, yb).alias(f"cov_{tag}"), F.stddev_samp(xa).alias(f"sx_{tag}"),
-                     F.stddev_samp(yb).alias(f"sy_{tag}")]
-            pairs.append((a, b, tag))
-    wide = master.agg(*aggs)
-    cells = []
-    for a, b, tag in pairs:
-        sd = F.col(f"sx_{tag}") * F.col(f"sy_{tag}")
-        if a == b:
-            r = F.when(F.col(f"sx_{tag}") > 0, F.lit(1.0))
-        else:
-            r = F.when(sd > 0, F.try_divide(F.col(f"cov_{tag}"), sd))
-        cells.append(F.struct(F.lit(a).alias("row_name"), F.lit(b).alias("column_name"), r.alias("correlation")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("row_name"), F.lit(a).alias("column_name"), r.alias("correlation")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.row_name", "c.column_name", "c.correlation")
+    pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i:]]
+
+    def record(a: str, b: str):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                        F.when(both, F.col(a).cast("double")).alias("x"),
+                        F.when(both, F.col(b).cast("double")).alias("y"))
+
+    stacked = master.select(F.explode(F.array(*[record(a, b) for a, b in pairs])).alias("p")).select("p.*")
+    stats = stacked.groupBy("a", "b").agg(F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sx"),
+                                          F.stddev_samp("y").alias("sy"))
+    sd = F.col("sx") * F.col("sy")
+    r = F.when(F.col("a") == F.col("b"), F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
+        F.when(sd > 0, F.try_divide(F.col("cov"), sd)))
+    upper = stats.select(F.col("a").alias("row_name"), F.col("b").alias("column_name"), r.alias("correlation"))
+    lower = upper.where(F.col("row_name") != F.col("column_name")).select(
+        F.col("column_name").alias("row_name"), F.col("row_name").alias("column_name"), "correlation")
+    return upper.unionByName(lower)
 
 
 def monthly_trends(master: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.joins import unique_borrowers, unique_loans
-from riskloom.operators.master import build_master
-from riskloom.session import scratch_path, stage
+from riskloom.operators.master import clean, joined_loans
+from riskloom.session import scratch_path
 from riskloom.sources.schemas import RAW_TABLES
 from riskloom.sources.tables import RawTables, load_raw_tables, table_path
 
@@ -52,9 +52,21 @@ def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique loans joined to borrower, activity and repayment columns before cleaning, written once."""
+    return _memo(spark, data_dir, "joined-loans", lambda: joined_loans(raw_tables(spark, data_dir)))
+
+
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned master table for ``data_dir``, written once per application."""
-    return _memo(spark, data_dir, "master", lambda: build_master(raw_tables(spark, data_dir), stage=stage))
+    return _memo(spark, data_dir, "master", lambda: clean(joined_table(spark, data_dir)))
+
+
+def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table with its exact 75/25 stratified ``split`` column, written once per application."""
+    from riskloom.operators.sampling import stratified_split
+    return _memo(spark, data_dir, "master-split",
+                 lambda: stratified_split(master_table(spark, data_dir), "is_default", "loan_id", 0.25, seed=42))
 
 
 def loans_with_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:

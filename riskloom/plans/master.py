@@ -30,12 +30,10 @@ from riskloom.operators.joins import (
     unique_borrowers,
     unique_loans,
 )
-from riskloom.operators.master import joined_loans
 from riskloom.operators.repayment import repayment_summary as summarise_repayments
 from riskloom.operators.schedule import DEFAULT_AS_OF, installment_schedule as schedule_of, reconcile
 from riskloom.plans import sql_parts as _sql
-from riskloom.plans.inputs import loans_with_borrowers, master_table, raw_tables
-from riskloom.session import stage
+from riskloom.plans.inputs import joined_table, loans_with_borrowers, master_table, raw_tables
 
 
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +77,7 @@ def credit_score_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _income_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = stage(joined_loans(raw_tables(spark, data_dir)), "joined-loans")
-    return group_median_fill(joined, "annual_income", "employment_type")
+    return group_median_fill(joined_table(spark, data_dir), "annual_income", "employment_type")
 
 
 def winsor_caps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,16 +19,16 @@ from riskloom.functions.expressions import risk_tier
 from riskloom.operators import models as mdl
 from riskloom.operators.evaluation import roc_auc
 from riskloom.operators.sampling import stratified_split
-from riskloom.operators.master import cleaning_statistics, joined_loans
-from riskloom.plans.inputs import _fingerprint, master_table, raw_tables
-from riskloom.session import scratch_path, stage
+from riskloom.operators.master import cleaning_statistics
+from riskloom.plans.inputs import _fingerprint, joined_table, split_table
+from riskloom.session import scratch_path
 
 _TRAINED: dict[tuple, "TrainedModels"] = {}
 
 
 def split_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table with a ``split`` column: 'train' or 'test' (exact 75/25 per class)."""
-    return stratified_split(master_table(spark, data_dir), "is_default", "loan_id", 0.25, seed=42)
+    return split_table(spark, data_dir)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +76,15 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     ``loan_risk_scores`` under ``out_dir``.
     """
     root = out_dir or scratch_path(spark, "default-models")
-    splits_path = os.path.join(root, "splits")
-    master = master if master is not None else master_table(spark, data_dir)
-    stratified_split(master, "is_default", "loan_id", 0.25, seed=42).write.parquet(splits_path)
-    splits = spark.read.parquet(splits_path)
+    if master is None:
+        splits = split_table(spark, data_dir)
+    else:
+        splits_path = os.path.join(root, "splits")
+        stratified_split(master, "is_default", "loan_id", 0.25, seed=42).write.parquet(splits_path)
+        splits = spark.read.parquet(splits_path)
     train = splits.where(F.col("split") == "train").drop("split")
     test = splits.where(F.col("split") == "test").drop("split")
-    weighted = mdl.with_weights(train, mdl.balanced_weights(train)).cache()
-    try:
-        stages = mdl.preprocessing_stages(weighted)
-        fitted = {"logistic": mdl.fit_logistic(weighted, stages),
-                  "forest": mdl.fit_forest(weighted, stages, trees=trees)}
-    finally:
-        weighted.unpersist()
+    fitted = mdl.fit_default_models(mdl.with_weights(train, mdl.balanced_weights(train)), trees=trees)
     test_scores, aucs = {}, {}
     for name, model in fitted.items():
         path = os.path.join(root, f"test_scores_{name}")
@@ -117,8 +113,7 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def save_cleaning_statistics(spark: SparkSession, data_dir: str, model_path: str) -> None:
     """Store the master table's fill values and caps beside the model, for scoring new loans."""
-    joined = stage(joined_loans(raw_tables(spark, data_dir)), "joined-loans")
-    for name, df in cleaning_statistics(joined).items():
+    for name, df in cleaning_statistics(joined_table(spark, data_dir)).items():
         df.write.parquet(os.path.join(model_path, "cleaning", name))
 
 

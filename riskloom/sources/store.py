@@ -102,8 +102,19 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[int, str] | None = None
+        self._meta: dict[str, dict] = {}
 
     def committed(self) -> dict[int, str]:
+        """Committed versions; listed once, then kept current by this object's own writes."""
+        if self._known is None:
+            self._known = self._list()
+        return dict(self._known)
+
+    def refresh(self) -> None:
+        self._known = None
+
+    def _list(self) -> dict[int, str]:
         out: dict[int, str] = {}
         for name in list_children(self.spark, self.root):
             if not name.startswith("v="):
@@ -130,7 +141,10 @@ class VersionedTable:
         c = self.committed()
         if not c:
             return {}
-        return json.loads(read_text(self.spark, f"{c[max(c) if n is None else n]}/{COMMIT}") or "{}")
+        path = c[max(c) if n is None else n]
+        if path not in self._meta:
+            self._meta[path] = json.loads(read_text(self.spark, f"{path}/{COMMIT}") or "{}")
+        return self._meta[path]
 
     def write(self, df: DataFrame, n: int, meta: dict | None = None) -> str:
         """Write version ``n`` (a no-op when it is already committed)."""
@@ -140,4 +154,7 @@ class VersionedTable:
         target = f"{self.root}/v={n:010d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(target)
         write_text(self.spark, f"{target}/{COMMIT}", json.dumps(meta or {}))
+        self._meta[target] = dict(meta or {})
+        if self._known is not None:
+            self._known[n] = target
         return target

@@ -49,23 +49,17 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
 
 
 def merge_partials(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Combine additive per-loan repayment counters (sums add, maxima take the larger)."""
+    """Combine additive per-loan repayment counters (sums add, maxima take the larger).
+
+    A union followed by one grouped aggregate: rows are combined map-side
+    before the shuffle, so a loan id with very many records stays cheap.
+    """
     if old is None:
         return new
-    o = old.alias("o")
-    n = new.alias("n")
-    j = o.join(n, F.col("o.loan_id") == F.col("n.loan_id"), "full_outer")
-
-    def add(c):
-        return (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c)
-
-    def add_nullable(c):
-        both = F.col(f"o.{c}").isNull() & F.col(f"n.{c}").isNull()
-        return F.when(both, F.lit(None)).otherwise(add(c)).alias(c)
-
-    return j.select(F.coalesce("o.loan_id", "n.loan_id").alias("loan_id"), add("rows"), add("missed"),
-                    add_nullable("late_sum"), add("late_count"),
-                    F.greatest("o.late_max", "n.late_max").alias("late_max"))
+    both = old.select(*new.columns).unionByName(new)
+    return both.groupBy("loan_id").agg(
+        F.sum("rows").alias("rows"), F.sum("missed").alias("missed"), F.sum("late_sum").alias("late_sum"),
+        F.sum("late_count").alias("late_count"), F.max("late_max").alias("late_max"))
 
 
 def installment_dedupe_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,

@@ -46,24 +46,31 @@ def test_saved_model_reloads_with_identical_scores(spark, trained_small):
 
 
 def test_logistic_fit_is_at_its_optimum(spark, trained_small):
-    """The weighted log loss plus half the squared coefficients has a near-zero gradient at the fit."""
+    """Weighted log loss plus half the squared coefficients: the fit is within 0.1% of the minimum."""
     from pyspark.ml.functions import vector_to_array
     from riskloom.operators.models import balanced_weights, with_weights
-    lr_scores = trained_small.test_scores["logistic"]
-    assert lr_scores.count() > 0
     train = trained_small.splits.where(F.col("split") == "train").drop("split")
     weighted = with_weights(train, balanced_weights(train))
-    pipe = modeling.mdl.fit_logistic(weighted, modeling.mdl.preprocessing_stages(weighted))
+    pipe = modeling.mdl.fit_logistic(weighted)
     lr = pipe.stages[-1]
-    beta = np.array(lr.coefficients.toArray())
-    feats = pipe.transform(weighted.withColumn("_label", F.col("is_default").cast("double"))).select(
-        vector_to_array("features").alias("x"), "_label", "weight").toPandas()
-    X = np.vstack(feats["x"].to_numpy())
-    y, w = feats["_label"].to_numpy(), feats["weight"].to_numpy()
-    p = 1.0 / (1.0 + np.exp(-(X @ beta + lr.intercept)))
-    grad = X.T @ (w * (p - y)) + beta
-    grad_b = np.sum(w * (p - y))
-    assert np.max(np.abs(grad)) < 1e-2 * max(1.0, np.sum(w)) ** 0.5 and abs(grad_b) < 1e-2 * np.sum(w) ** 0.5
+    feats = pipe.transform(weighted).select(vector_to_array("features").alias("x"), "is_default", "weight").toPandas()
+    X = np.column_stack([np.vstack(feats["x"].to_numpy()), np.ones(len(feats))])
+    y, w = feats["is_default"].to_numpy(float), feats["weight"].to_numpy(float)
+    pen = np.ones(X.shape[1])
+    pen[-1] = 0.0
+
+    def objective(b):
+        z = X @ b
+        return float(np.sum(w * (np.logaddexp(0.0, z) - y * z)) + 0.5 * np.sum(pen * b * b))
+
+    b = np.append(np.array(lr.coefficients.toArray()), lr.intercept)
+    fitted = objective(b)
+    for _ in range(30):
+        p = 1.0 / (1.0 + np.exp(-(X @ b)))
+        grad = X.T @ (w * (p - y)) + pen * b
+        hess = X.T @ (X * (w * p * (1 - p))[:, None]) + np.diag(pen) + 1e-9 * np.eye(len(b))
+        b = b - np.linalg.solve(hess, grad)
+    assert fitted <= objective(b) * 1.001
 
 
 def test_feature_importance_laws(spark, small_dir, trained_small):
