@@ -228,3 +228,20 @@ def test_validation_quarantines_odd_rows(spark):
     q = quality.validate_borrowers(spark, odd)
     assert q.count() > 0
     assert q.where(F.col("failed_rules").rlike("(^|,)duplicate_key$|untrimmed_text|unknown_category|bad_age")).count() > 0
+
+
+def test_streaming_scores_equal_batch_scores(spark, small_dir, trained_small):
+    from riskloom.plans import streams
+    streamed = streams.streaming_loan_scoring(spark, small_dir)
+    batch = trained_small.scores
+    joined = streamed.alias("s").join(batch.alias("b"), "loan_id", "full_outer")
+    assert joined.where(F.col("s.default_probability").isNull() | F.col("b.default_probability").isNull()).count() == 0
+    assert joined.where(F.abs(F.col("s.default_probability") - F.col("b.default_probability")) > 1e-12).count() == 0
+    assert streamed.count() == streamed.select("loan_id").distinct().count()
+
+
+def test_short_series_forecast_is_null(spark, medium_dir):
+    f = forecasts.state_disbursement_forecast(spark, medium_dir)
+    assert f.where(F.isnan("yhat")).count() == 0
+    per_state = f.groupBy("state").agg(F.count("*").alias("n"), F.count("yhat").alias("k")).collect()
+    assert all(r["k"] in (0, r["n"]) for r in per_state)
