@@ -15,7 +15,7 @@ __all__ = [
     "INCOME_BANDS", "RISK_BANDS", "RISK_TIERS", "SEGMENT_NAMES", "EMPLOYMENT_EFFECT",
     "round_even", "round_half_up_ratio", "clip", "bin_right_closed", "map_values",
     "income_band", "risk_band", "risk_tier", "level_instalment", "scorecard_z",
-    "sigmoid", "hash_order_key", "safe_divide",
+    "sigmoid", "hash_order_key", "safe_divide", "loan_status",
 ]
 
 # Income bands over annual income: right-closed edges and their labels.
@@ -160,3 +160,10 @@ def sigmoid(z: Column | str) -> Column:
 def hash_order_key(seed: str | int, key: Column | str) -> Column:
     """Lowercase hex md5 of ``'<seed>:' || key``: a reproducible pseudo-random order."""
     return F.md5(F.concat(F.lit(f"{seed}:"), _col(key)))
+
+
+def loan_status(is_default: Column | str, is_closed: Column | str) -> Column:
+    """Loan status from the default flag and a closed flag: ``Defaulted`` wins, then ``Closed - Paid``, else ``Active``."""
+    return (F.when(_col(is_default) == F.lit(1), F.lit("Defaulted"))
+            .when(_col(is_closed).cast("boolean"), F.lit("Closed - Paid"))
+            .otherwise(F.lit("Active")))

@@ -95,3 +95,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def register_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    """Read the raw tables and expose them to ``spark.sql`` as temporary views under their own names."""
+    raw = load_raw_tables(spark, data_dir)
+    for name, df in raw.as_dict().items():
+        df.createOrReplaceTempView(name)
+    return raw

@@ -238,3 +238,21 @@ def test_forecast_recovers_trend_and_season():
     assert np.mean(np.abs(yhat - truth)) < 0.05 * np.mean(truth)
     nan = fit_series(ds[:1], y[:1], fut)[0]
     assert all(math.isnan(v) for v in nan)
+
+
+def test_loan_status_rule(spark):
+    from riskloom.functions.expressions import loan_status
+    df = spark.createDataFrame([(1, True), (1, False), (0, True), (0, False), (0, None)], "d int, c boolean")
+    assert [r[0] for r in df.select(loan_status("d", "c")).collect()] == [
+        "Defaulted", "Defaulted", "Closed - Paid", "Active", "Active"]
+
+
+def test_raw_tables_as_sql_views(spark, small_dir):
+    from riskloom.plans.master import REPAYMENT_SUMMARY_SQL
+    from riskloom.sources.tables import register_raw_tables
+    from riskloom.operators.repayment import repayment_summary
+    raw = register_raw_tables(spark, small_dir)
+    by_sql = spark.sql("SELECT loan_id, count(*) AS n FROM (SELECT DISTINCT * FROM installments) GROUP BY loan_id")
+    by_api = repayment_summary(raw.installments).select("loan_id", F.col("total_installments_due").alias("n"))
+    assert by_sql.exceptAll(by_api).count() == 0 and by_api.exceptAll(by_sql).count() == 0
+    assert REPAYMENT_SUMMARY_SQL.startswith("WITH")
