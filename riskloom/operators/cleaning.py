@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import clip
-
 CAPPED_COLUMNS = ["annual_income", "loan_amount", "dti_ratio", "avg_monthly_balance"]
 
 
@@ -124,4 +122,4 @@ def count_outside_caps(df: DataFrame, caps: DataFrame, cols: Sequence[str] = CAP
 
 
 __all__ = ["CAPPED_COLUMNS", "exact_quantiles", "approx_quantiles", "group_median_fill",
-           "overall_median_fill", "winsor_caps", "caps_row", "apply_caps", "count_outside_caps", "clip"]
+           "overall_median_fill", "winsor_caps", "caps_row", "apply_caps", "count_outside_caps"]
