@@ -245,3 +245,24 @@ def test_short_series_forecast_is_null(spark, medium_dir):
     assert f.where(F.isnan("yhat")).count() == 0
     per_state = f.groupBy("state").agg(F.count("*").alias("n"), F.count("yhat").alias("k")).collect()
     assert all(r["k"] in (0, r["n"]) for r in per_state)
+
+
+def test_streaming_trends_keep_each_loans_first_row_across_batches(spark):
+    import datetime as dt
+    tmp = tempfile.mkdtemp(prefix="loan-stream-")
+    src = os.path.join(tmp, "src")
+    # made-up loans: L1's refreshed 'Closed - Paid' row arrives first; its 'Active' row sorts first and comes later
+    b1 = [("L1", "C1", 100.0, 10.0, 12, 9.0, "Auto", dt.date(2024, 1, 5), 0.1, "Closed - Paid", 0),
+          ("L2", "C2", 50.0, 10.0, 12, 5.0, None, dt.date(2024, 2, 1), 0.2, "Defaulted", 1)]
+    b2 = [("L1", "C1", 100.0, 10.0, 12, 9.0, "Auto", dt.date(2024, 1, 5), 0.1, "Active", 0),
+          ("L2", "C2", 50.0, 10.0, 12, 5.0, None, dt.date(2024, 2, 1), 0.2, "Defaulted", 1),
+          ("L3", "C3", 70.0, 10.0, 12, 7.0, "Auto", dt.date(2024, 1, 20), 0.3, "Active", 1)]
+    spark.createDataFrame(b1, LOAN_ACCOUNTS).coalesce(1).write.parquet(os.path.join(src, "b1"))
+    out = os.path.join(tmp, "out")
+    first = jobs.origination_trends_stream(spark, src + "/*", out)
+    assert {r[0]: r[1] for r in first.select("origination_month", "loans_originated").collect()} == {
+        "2024-01": 1, "2024-02": 1}
+    spark.createDataFrame(b2, LOAN_ACCOUNTS).coalesce(1).write.parquet(os.path.join(src, "b2"))
+    final = {r["origination_month"]: r for r in jobs.origination_trends_stream(spark, src + "/*", out).collect()}
+    assert final["2024-01"]["loans_originated"] == 2 and final["2024-01"]["total_disbursed"] == 170.0
+    assert final["2024-01"]["default_rate"] == 0.5 and final["2024-02"]["loans_originated"] == 1
