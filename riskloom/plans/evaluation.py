@@ -34,7 +34,7 @@ def scorecard_classification_report(spark: SparkSession, data_dir: str) -> DataF
     return ev.classification_report(ev.confusion_matrix(scorecard_test_scores(spark, data_dir)))
 
 
-# Reference statements (DuckDB SQL over the raw tables as views) stating each job's result.
+# Expected results as DuckDB SQL over the raw tables registered as views; the tests compare each job with its statement.
 
 SPLIT_CTES = f"""{_sql.MASTER_CTES},
 tot AS (SELECT count(*) AS n, (count(*) + 3) // 4 AS nt FROM master),

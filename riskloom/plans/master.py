@@ -161,7 +161,7 @@ def schedule_reconciliation(spark: SparkSession, data_dir: str, as_of: dt.date =
     return reconcile(schedule_of(unique_loans(raw.loan_accounts), as_of), raw.installments)
 
 
-# Reference statements (DuckDB SQL over the raw tables as views) stating each job's result.
+# Expected results as DuckDB SQL over the raw tables registered as views; the tests compare each job with its statement.
 
 MASTER_DATASET_SQL = f"WITH {_sql.MASTER_CTES}\nSELECT * FROM master"
 

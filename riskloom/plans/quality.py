@@ -128,7 +128,7 @@ def validate_loans(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                             "loans_clean", "loans_quarantine", "loan_id")
 
 
-# Reference statements (DuckDB SQL over the raw tables as views) stating each job's result.
+# Expected results as DuckDB SQL over the raw tables registered as views; the tests compare each job with its statement.
 
 TABLE_SHAPES_SQL = """
 WITH s AS (

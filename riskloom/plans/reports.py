@@ -97,7 +97,7 @@ def portfolio_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-# Reference statements (DuckDB SQL over the raw tables as views) stating each job's result.
+# Expected results as DuckDB SQL over the raw tables registered as views; the tests compare each job with its statement.
 
 _M = f"WITH {_sql.MASTER_CTES}\n"
 

@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference statements of the jobs.
+"""Shared DuckDB SQL fragments for the expected-result statements of the jobs.
 
-The reference statements state each job's result in plain SQL over the four raw
+The expected-result statements state each job's result in plain SQL over the four raw
 tables registered as views under their own names.  The tests run them in
 DuckDB and compare with the Spark jobs.  Fragments are common table
 expressions; each statement starts with ``WITH`` and joins the ones it needs.

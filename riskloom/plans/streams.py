@@ -46,7 +46,7 @@ def streaming_loan_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
                                     out_dir or scratch_path(spark, "scoring-stream"))
 
 
-# Reference statements (DuckDB SQL over the raw tables as views) stating each job's final result.
+# Expected final results as DuckDB SQL over the raw tables registered as views; the tests compare each job with its statement.
 
 STREAMING_ORIGINATION_TRENDS_SQL = f"""WITH {_sql.UNIQUE_LOANS}
 SELECT strftime(origination_date, '%Y-%m') AS origination_month, CAST(count(*) AS BIGINT) AS loans_originated,
