@@ -9,13 +9,13 @@ so changed inputs rebuild it.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.joins import unique_borrowers, unique_loans
 from riskloom.operators.master import clean, joined_loans
 from riskloom.session import scratch_path
+from riskloom.sources import store
 from riskloom.sources.schemas import RAW_TABLES
 from riskloom.sources.tables import RawTables, load_raw_tables, table_path
 
@@ -26,20 +26,22 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return load_raw_tables(spark, data_dir)
 
 
-def _fingerprint(data_dir: str) -> tuple:
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of each raw table, on any Hadoop file system."""
     parts = []
     for name in RAW_TABLES:
         path = table_path(data_dir, name)
         try:
-            st = os.stat(path)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
+            fs, p = store._fs(spark, path)
+            status = fs.getFileStatus(p)
+            parts.append((name, int(fs.getContentSummary(p).getLength()), int(status.getModificationTime())))
+        except Exception:
             parts.append((name, None, None))
     return tuple(parts)
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name, _fingerprint(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), name, _fingerprint(spark, data_dir))
     path = _BUILT.get(key)
     if path is not None:
         try:

@@ -126,7 +126,7 @@ def load_scoring_model(spark: SparkSession, model_path: str) -> tuple[PipelineMo
 
 def trained(spark: SparkSession, data_dir: str) -> TrainedModels:
     """The training run for ``data_dir`` in this application, fitted on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _fingerprint(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _fingerprint(spark, data_dir))
     if key not in _TRAINED:
         _TRAINED[key] = train_models(spark, data_dir)
     return _TRAINED[key]
