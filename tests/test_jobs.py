@@ -91,7 +91,7 @@ def test_feature_matrix_shape(spark, small_dir, trained_small):
 
 def test_kmeans_segments_are_stable(spark, small_dir):
     rollup = seg.customer_rollup(master_table(spark, small_dir))
-    segs, model = seg.kmeans_segments(rollup, k=4, starts=3)
+    segs, model = seg.kmeans_segments(rollup, k=4)
     scaled = seg.standardize(rollup).join(segs.select("customer_id", "cluster"), "customer_id").toPandas()
     z = scaled[[f"z_{c}" for c in seg.SEGMENT_FEATURES]].to_numpy()
     labels = scaled["cluster"].to_numpy()
@@ -106,7 +106,7 @@ def test_kmeans_segments_are_stable(spark, small_dir):
 
 def test_elbow_cost_falls(spark, small_dir):
     rollup = seg.customer_rollup(master_table(spark, small_dir))
-    costs = {r["k"]: r["cost"] for r in seg.elbow_costs(rollup, ks=[2, 8], starts=2).collect()}
+    costs = {r["k"]: r["cost"] for r in seg.elbow_costs(rollup, ks=[2, 8]).collect()}
     total = seg.standardize(rollup).select(*[F.col(f"z_{c}") ** 2 for c in seg.SEGMENT_FEATURES]).toPandas().to_numpy().sum()
     assert 0 <= costs[8] < costs[2] <= total + 1e-6
 
@@ -182,11 +182,11 @@ def test_full_refresh_resumes_after_a_stop(spark, small_dir, monkeypatch):
     with monkeypatch.context() as m:
         m.setattr(refresh.pf, "monthly_series", boom)
         with pytest.raises(RuntimeError):
-            refresh.full_refresh(spark, small_dir, stopped, trees=20, starts=2)
+            refresh.full_refresh(spark, small_dir, stopped)
     assert os.path.exists(os.path.join(stopped, "master_dataset", "_COMMITTED"))
     assert not os.path.exists(os.path.join(stopped, "fact_loans"))
-    resumed = refresh.full_refresh(spark, small_dir, stopped, trees=20, starts=2)
-    fresh = refresh.full_refresh(spark, small_dir, clean, trees=20, starts=2)
+    resumed = refresh.full_refresh(spark, small_dir, stopped)
+    fresh = refresh.full_refresh(spark, small_dir, clean)
     assert sorted(resumed.collect()) == sorted(fresh.collect())
     for name in ("master_dataset", "monthly_trends", "dim_date", "forecast_disbursement"):
         a = spark.read.parquet(os.path.join(stopped, name))
