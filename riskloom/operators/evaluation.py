@@ -85,3 +85,23 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     return m.select(F.explode(F.array(*[
         F.struct(F.lit(lbl).alias("label"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
                  s.cast("long").alias("support")) for lbl, p, r, f, s in rows])).alias("r")).select("r.*")
+
+
+def calibration_by_decile(scored: DataFrame, label: str = "is_default", score: str = "probability",
+                          key: str = "loan_id", groups: int = 10) -> DataFrame:
+    """Mean predicted probability beside the observed default rate per score group of equal size.
+
+    Rows are ranked by score (ties by ``key``) with the distributed global
+    ranking, so group ``g`` holds ranks ``(g-1)*n/groups < rank <= g*n/groups``.
+    """
+    from riskloom.operators.ranking import global_row_number, quantile_splits, range_bucket
+    rows = scored.where(F.col(score).isNotNull())
+    n = rows.count()
+    splits = quantile_splits(rows, score, 256)
+    ranked = global_row_number(rows, [score, key], range_bucket(F.col(score), splits), out="_rank")
+    group = F.ceil(F.col("_rank") * F.lit(groups) / F.lit(max(n, 1))).cast("int")
+    return (ranked.withColumn("score_group", group).groupBy("score_group")
+            .agg(F.count(F.lit(1)).cast("long").alias("loans"),
+                 F.min(score).alias("min_probability"), F.max(score).alias("max_probability"),
+                 F.avg(score).alias("mean_probability"),
+                 F.avg(F.col(label).cast("double")).alias("observed_default_rate")))

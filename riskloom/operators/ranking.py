@@ -51,12 +51,22 @@ def quantile_splits(df: DataFrame, value: str, buckets: int, accuracy: int = 100
 
 
 def range_bucket(value: Column | str, splits: Sequence[float]) -> Column:
-    """Index of the range holding ``value``: the number of split points below or at it."""
+    """Index of the range holding ``value``: the number of split points at or below it.
+
+    A balanced tree of comparisons (depth log2 of the split count), so it stays
+    a plain code-generated expression.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    if not splits:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(s)) for s in splits])
-    return F.size(F.filter(arr, lambda s: s <= v)).cast("int")
+    pts = [float(x) for x in splits]
+
+    def tree(lo: int, hi: int) -> Column:
+        # splits[lo:hi] undecided; values below splits[lo] were ruled out by the caller.
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(v < F.lit(pts[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+
+    return tree(0, len(pts)).cast("int")
 
 
 def running_totals(df: DataFrame, order: str, sums: Sequence[str], *, descending: bool = False,

@@ -56,3 +56,43 @@ def repayment_summary(installments: DataFrame) -> DataFrame:
     ids unknown to the loan book.
     """
     return finish_summary(repayment_partials(distinct_installments(installments)))
+
+
+REPAYMENT_STATES = ["on_time", "late_1_30", "late_31_60", "late_61_plus", "missed"]
+
+
+def installment_states(installments: DataFrame) -> DataFrame:
+    """One repayment state per (loan_id, installment_no).
+
+    A paid record wins over a missed one (a later payment of a missed
+    installment); the state of a paid installment is its days-late band, the
+    worst band when it was recorded more than once.
+    """
+    rec = installments.where(F.col("installment_no").isNotNull() & F.col("payment_status").isin("Paid", "Missed"))
+    per = rec.groupBy("loan_id", "installment_no").agg(
+        F.max(F.when(F.col("payment_status") == "Paid", F.coalesce(F.col("days_late"), F.lit(0)))).alias("paid_late"),
+        F.count_if(F.col("payment_status") == "Paid").alias("paid"))
+    late = F.col("paid_late")
+    state = (F.when(F.col("paid") == 0, F.lit("missed"))
+             .when(late <= 0, F.lit("on_time")).when(late <= 30, F.lit("late_1_30"))
+             .when(late <= 60, F.lit("late_31_60")).otherwise(F.lit("late_61_plus")))
+    return per.select("loan_id", "installment_no", state.alias("state"))
+
+
+def roll_rates(installments: DataFrame) -> DataFrame:
+    """How often a loan moves from one repayment state to the next from one installment to the following one.
+
+    The previous state comes from a ``lag`` window per loan ordered by
+    installment number; a loan has at most its tenure of installments, so
+    each window partition is small even when the table is huge.
+    """
+    from pyspark.sql import Window
+    states = installment_states(installments)
+    w = Window.partitionBy("loan_id").orderBy("installment_no")
+    moves = states.select("loan_id", "installment_no", F.lag("state").over(w).alias("from_state"),
+                          F.lag("installment_no").over(w).alias("_prev_no"), F.col("state").alias("to_state"))
+    moves = moves.where(F.col("from_state").isNotNull() & (F.col("installment_no") == F.col("_prev_no") + 1))
+    counts = moves.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).cast("long").alias("transitions"))
+    totals = counts.groupBy("from_state").agg(F.sum("transitions").alias("_from_total"))
+    return counts.join(totals, "from_state").select(
+        "from_state", "to_state", "transitions", (F.col("transitions") / F.col("_from_total")).alias("share"))

@@ -163,3 +163,14 @@ def feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
     ranked = sorted(trained(spark, data_dir).importances, key=lambda t: (-t[1], t[0]))[:k]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)],
                                  "rank int, feature string, importance double")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted default probability and observed default rate per score decile of the chosen model.
+
+    Class-balanced training raises predicted probabilities above observed
+    rates; this table shows by how much, decile by decile.
+    """
+    from riskloom.operators.evaluation import calibration_by_decile
+    scores = trained(spark, data_dir).scores
+    return calibration_by_decile(scores, score="default_probability")

@@ -192,3 +192,27 @@ SELECT cohort, CAST(k AS INTEGER) AS months_on_book, CAST(count(*) AS BIGINT) AS
        CAST(count(*) FILTER (WHERE first_missed <= k) AS BIGINT) AS delinquent_loans,
        CAST(count(*) FILTER (WHERE first_missed <= k) AS DOUBLE) / count(*) AS delinquency_rate
 FROM e GROUP BY cohort, k"""
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitions between repayment states from one installment to the next, with their shares."""
+    from riskloom.operators.repayment import roll_rates
+    from riskloom.plans.inputs import raw_tables
+    return roll_rates(raw_tables(spark, data_dir).installments)
+
+
+DELINQUENCY_ROLL_RATES_SQL = """WITH
+rec AS (SELECT * FROM installments WHERE installment_no IS NOT NULL AND payment_status IN ('Paid', 'Missed')),
+per AS (SELECT loan_id, installment_no,
+               max(CASE WHEN payment_status = 'Paid' THEN coalesce(days_late, 0) END) AS paid_late,
+               count(*) FILTER (WHERE payment_status = 'Paid') AS paid
+        FROM rec GROUP BY loan_id, installment_no),
+st AS (SELECT loan_id, installment_no,
+              CASE WHEN paid = 0 THEN 'missed' WHEN paid_late <= 0 THEN 'on_time' WHEN paid_late <= 30 THEN 'late_1_30'
+                   WHEN paid_late <= 60 THEN 'late_31_60' ELSE 'late_61_plus' END AS state FROM per),
+mv AS (SELECT installment_no, state AS to_state,
+              lag(state) OVER (PARTITION BY loan_id ORDER BY installment_no) AS from_state,
+              lag(installment_no) OVER (PARTITION BY loan_id ORDER BY installment_no) AS prev_no FROM st),
+c AS (SELECT from_state, to_state, CAST(count(*) AS BIGINT) AS transitions FROM mv
+      WHERE from_state IS NOT NULL AND installment_no = prev_no + 1 GROUP BY from_state, to_state)
+SELECT from_state, to_state, transitions, transitions / sum(transitions) OVER (PARTITION BY from_state) AS share FROM c"""

@@ -256,3 +256,30 @@ def test_raw_tables_as_sql_views(spark, small_dir):
     by_api = repayment_summary(raw.installments).select("loan_id", F.col("total_installments_due").alias("n"))
     assert by_sql.exceptAll(by_api).count() == 0 and by_api.exceptAll(by_sql).count() == 0
     assert REPAYMENT_SUMMARY_SQL.startswith("WITH")
+
+
+def test_calibration_deciles_against_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(f"L{i:04d}", rng.choice([0.1, 0.2, 0.2, 0.5, rng.random()]), rng.randint(0, 1)) for i in range(503)]
+    rows.append(("L9999", None, 1))  # a loan without a score is left out
+    df = spark.createDataFrame(rows, "loan_id string, probability double, is_default int")
+    got = {r["score_group"]: r for r in ev.calibration_by_decile(df).collect()}
+    scored = sorted((p, k, y) for k, p, y in rows if p is not None)
+    n = len(scored)
+    for g in range(1, 11):
+        members = [t for i, t in enumerate(scored, start=1) if math.ceil(i * 10 / n) == g]
+        assert got[g]["loans"] == len(members)
+        assert got[g]["mean_probability"] == pytest.approx(sum(t[0] for t in members) / len(members))
+        assert got[g]["observed_default_rate"] == pytest.approx(sum(t[2] for t in members) / len(members))
+
+
+def test_roll_rates_small_example(spark):
+    from riskloom.operators.repayment import roll_rates
+    d = dt.date(2024, 1, 1)
+    rows = [("A", 1, d, 1.0, "Paid", 0), ("A", 2, d, 1.0, "Missed", 0), ("A", 2, d, 1.0, "Paid", 45),
+            ("A", 3, d, 1.0, "Missed", None), ("A", 5, d, 1.0, "Paid", 0),
+            ("B", 1, d, 1.0, "Paid", 3), ("B", 2, d, 1.0, "Paid", 0), ("S", None, d, 9.0, "Unallocated", None)]
+    got = {(r[0], r[1]): (r[2], r[3]) for r in roll_rates(spark.createDataFrame(rows, INSTALLMENTS)).collect()}
+    assert got == {("on_time", "late_31_60"): (1, 1.0), ("late_31_60", "missed"): (1, 1.0),
+                   ("late_1_30", "on_time"): (1, 1.0)}
