@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,32 @@ from riskloom.operators.joins import (
 from riskloom.operators.repayment import repayment_summary as summarise_repayments
 from riskloom.operators.schedule import DEFAULT_AS_OF, installment_schedule as schedule_of, reconcile
 from riskloom.plans import sql_parts as _sql
+from riskloom.operators.dedupe import count_duplicates
+from riskloom.operators.quality import null_profile_of
 from riskloom.plans.inputs import joined_table, loans_with_borrowers, master_table, raw_tables
+from riskloom.session import scratch_path
 
 
-def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned 36-column loan-level master table."""
-    return master_table(spark, data_dir)
+def master_quality_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """What cleaning changed: missing values per column before and after, and loan rows dropped as duplicates."""
+    before = null_profile_of(joined_table(spark, data_dir), "before_cleaning")
+    after = null_profile_of(master_table(spark, data_dir), "after_cleaning")
+    loans = raw_tables(spark, data_dir).loan_accounts
+    dropped = count_duplicates(loans, "loan_id").select(F.col("duplicate_rows").alias("loan_rows_dropped"))
+    return {"null_counts": before.unionByName(after), "duplicate_loans": dropped}
+
+
+def master_dataset(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The cleaned 36-column loan-level master table (written once per run).
+
+    Also writes the cleaning reports (null counts before and after, duplicate
+    loan rows dropped) under ``report_dir``.
+    """
+    master = master_table(spark, data_dir)
+    report_dir = report_dir or scratch_path(spark, "master-reports")
+    for name, df in master_quality_reports(spark, data_dir).items():
+        df.write.parquet(os.path.join(report_dir, name))
+    return master
 
 
 def repayment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

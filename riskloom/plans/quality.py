@@ -38,8 +38,13 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_nulls(raw_tables(spark, data_dir).as_dict())
 
 
-def raw_ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts, exact repeats, conflicting keys and dangling references per raw table."""
+def raw_ingest_quality(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Row counts, exact repeats, conflicting keys and dangling references per raw table.
+
+    Reading fails if a table's stored schema differs from its declared one.
+    The report is written to ``out_path`` (a new folder under the work root
+    by default) and read back.
+    """
     raw = raw_tables(spark, data_dir)
     parts = [
         ingest_quality("borrowers", raw.borrowers, "customer_id", None),
@@ -52,7 +57,9 @@ def raw_ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    path = out_path or scratch_path(spark, "raw-ingest-quality")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dedupe_loans(spark: SparkSession, data_dir: str) -> DataFrame:

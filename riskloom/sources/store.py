@@ -73,16 +73,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def publish(df: DataFrame, path: str, staging_root: str) -> DataFrame:
+def publish(df: DataFrame | None, path: str, staging_root: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``df`` as the table at ``path`` all at once, or keep the table already published there.
 
     The data is written to a new folder under ``staging_root``, committed
     with a marker, then renamed into place (a single metadata operation on
     HDFS-like stores).  A rerun finds the published table and reads it.
     """
-    spark = df.sparkSession
+    spark = spark or df.sparkSession
     if exists(spark, f"{path}/{COMMIT}"):
         return spark.read.parquet(path)
+    if df is None:
+        raise ValueError(f"{path} is not published and nothing was given to write")
     tmp = f"{staging_root}/{path.rstrip('/').split('/')[-1]}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(tmp)
     write_text(spark, f"{tmp}/{COMMIT}", "{}")
