@@ -121,7 +121,9 @@ def fit_default_models(train: DataFrame, label: str = "is_default", trees: int =
         total_weight = feats.agg(F.sum("weight")).first()[0]
         makers = {"logistic": lambda: _logistic(total_weight), "forest": lambda: _forest(trees)}
         with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-            fitted = dict(zip(kinds, pool.map(lambda k: makers[k]().fit(feats), kinds)))
+            # Each learner gets an uncached projection of the cached vectors, so it keeps its own
+            # decoded training instances rather than decoding cached rows on every pass.
+            fitted = dict(zip(kinds, pool.map(lambda k: makers[k]().fit(feats.select("*")), kinds)))
     finally:
         feats.unpersist()
     return {k: PipelineModel(stages=[*prep.stages, m]) for k, m in fitted.items()}
