@@ -72,7 +72,11 @@ def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loans_with_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique loans left-joined to unique borrowers, with a ``_borrower_found`` flag."""
+    """Unique loans left-joined to unique borrowers, with a ``_borrower_found`` flag; written once per run."""
     from riskloom.operators.joins import attach_borrowers
-    raw = raw_tables(spark, data_dir)
-    return attach_borrowers(unique_loans(raw.loan_accounts), unique_borrowers(raw.borrowers))
+
+    def build() -> DataFrame:
+        raw = raw_tables(spark, data_dir)
+        return attach_borrowers(unique_loans(raw.loan_accounts), unique_borrowers(raw.borrowers))
+
+    return _memo(spark, data_dir, "loans-with-borrowers", build)
