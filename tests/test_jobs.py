@@ -266,3 +266,70 @@ def test_streaming_trends_keep_each_loans_first_row_across_batches(spark):
     final = {r["origination_month"]: r for r in jobs.origination_trends_stream(spark, src + "/*", out).collect()}
     assert final["2024-01"]["loans_originated"] == 2 and final["2024-01"]["total_disbursed"] == 170.0
     assert final["2024-01"]["default_rate"] == 0.5 and final["2024-02"]["loans_originated"] == 1
+
+
+def _rank_bounds(values, target_pos, tol):
+    """The values whose 0-based ascending positions lie within ``tol`` of ``target_pos``."""
+    vs = sorted(values)
+    lo, hi = int(np.floor(target_pos - tol)), int(np.ceil(target_pos + tol))
+    return {vs[i] for i in range(max(lo, 0), min(hi, len(vs) - 1) + 1)}
+
+
+def test_approximate_caps_and_medians_within_rank_error(spark, medium_dir):
+    from riskloom.operators.cleaning import group_median_fill
+    from riskloom.plans.inputs import joined_table, loans_with_borrowers
+    filled = group_median_fill(joined_table(spark, medium_dir), "annual_income", "employment_type").toPandas()
+    for r in master.approx_winsor_caps(spark, medium_dir).collect():
+        v = filled[r["column_name"]].dropna().to_numpy()
+        n = len(v)
+        assert r["lower_cap"] in _rank_bounds(v, 0.01 * (n - 1), 0.001 * n)
+        assert r["upper_cap"] in _rank_bounds(v, 0.99 * (n - 1), 0.001 * n)
+        assert r["below"] == int((v < r["lower_cap"]).sum()) and r["above"] == int((v > r["upper_cap"]).sum())
+    lb = loans_with_borrowers(spark, medium_dir).toPandas()
+    for r in master.approx_income_median_by_employment(spark, medium_dir).collect():
+        v = lb.loc[lb["employment_type"] == r["employment_type"], "annual_income"].dropna().to_numpy()
+        if len(v) == 0:
+            assert r["median_income"] is None
+            continue
+        assert r["income_loans"] == len(v)
+        assert r["median_income"] in _rank_bounds(v, 0.5 * (len(v) - 1), max(1.0, 0.001 * len(v)))
+
+
+def test_approximate_box_stats_within_rank_error(spark, medium_dir):
+    from riskloom.plans import reports
+    m = master_table(spark, medium_dir).toPandas()
+    for r in reports.approx_box_stats(spark, medium_dir).collect():
+        v = m.loc[m["is_default"] == r["is_default"], r["column_name"]].dropna().to_numpy()
+        n = len(v)
+        assert r["n"] == n
+        for q, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert r[q] in _rank_bounds(v, p * (n - 1), max(1.0, 0.001 * n))
+        iqr = r["q3"] - r["q1"]
+        lo, hi = r["q1"] - 1.5 * iqr, r["q3"] + 1.5 * iqr
+        assert r["lower_whisker"] == v[v >= lo].min() and r["upper_whisker"] == v[v <= hi].max()
+        assert r["outliers"] == int(((v < lo) | (v > hi)).sum())
+
+
+def test_validation_rules_fire_one_by_one(spark):
+    import datetime as dt
+    from riskloom.operators.quality import borrower_rules, key_repeats, validate
+    from riskloom.sources.schemas import BORROWERS
+    d = dt.date(2020, 1, 1)
+    # made-up borrower rows, each breaking one rule (the last two share a key)
+    rows = [("C1", "n", 40, "Male", "Goa", "Salaried", "PhD", 100.0, 700.0, 0, 0.0, d, "Tier 1"),
+            ("C2", "n", 150, "Male", "Goa", "Salaried", "PhD", 100.0, 700.0, 0, 0.0, d, "Tier 1"),
+            ("C3", "n", 40, "Male", "Goa", "Salaried", "PhD", 100.0, 0.0, 0, 0.0, d, "Tier 1"),
+            ("C4", "n", 40, "Male", "Goa", "Salaried", "PhD", 0.0, 700.0, 0, 0.0, d, "Tier 1"),
+            ("C5", "n", 40, "Male", "Goa ", "Salaried", "PhD", 100.0, 700.0, 0, 0.0, d, "Tier 1"),
+            ("C6", "n", 40, "Male", "Goa", "Self Employed", "PhD", 100.0, 700.0, 0, 0.0, d, "Tier 1"),
+            ("C7", "n", 40, "Male", "Goa", "Salaried", "MBA", 100.0, 700.0, 0, 0.0, d, "Tier 1"),
+            ("C8", "n", 40, "Male", "Goa", "Salaried", None, None, None, 0, 0.0, d, "Tier 1"),
+            ("C8", "n", 40, " male", "Goa", "Salaried", None, None, None, 0, 0.0, d, "Tier 1")]
+    df = spark.createDataFrame(rows, BORROWERS)
+    flagged = df.join(key_repeats(df, "customer_id"), "customer_id", "left")
+    out = validate(flagged, "customer_id", borrower_rules(F.coalesce(F.col("_repeated_key"), F.lit(False))))
+    got = sorted((r["customer_id"], r["failed_rules"]) for r in out.collect())
+    assert got == sorted([("C1", None), ("C2", "bad_age"), ("C3", "bad_score"), ("C4", "bad_income"),
+                          ("C5", "untrimmed_text"), ("C6", "unknown_category"), ("C7", "unknown_category"),
+                          ("C8", "duplicate_key"), ("C8", "untrimmed_text,unknown_category,duplicate_key")],
+                         key=str)
