@@ -19,18 +19,22 @@ def scorecard_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives, negatives and exact ROC AUC of the scorecard on the test loans."""
     return ev.roc_auc(scorecard_test_scores(spark, data_dir))
 
 
 def scorecard_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's ROC curve on the test loans: (0, 0), then one point per distinct score."""
     return ev.roc_curve(scorecard_test_scores(spark, data_dir))
 
 
 def scorecard_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual by predicted counts at probability 0.5 on the test loans, all four cells."""
     return ev.confusion_matrix(scorecard_test_scores(spark, data_dir))
 
 
 def scorecard_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy, macro and weighted means."""
     return ev.classification_report(ev.confusion_matrix(scorecard_test_scores(spark, data_dir)))
 
 

@@ -15,22 +15,27 @@ def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_rate_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per non-null credit risk band of the master table."""
     return pf.default_rate_by(master_table(spark, data_dir), "risk_band")
 
 
 def default_rate_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per employment type as stored (spelling variants apart)."""
     return pf.default_rate_by(master_table(spark, data_dir), "employment_type")
 
 
 def default_rate_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per non-null income band of the master table."""
     return pf.default_rate_by(master_table(spark, data_dir), "income_band")
 
 
 def default_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, defaults and default rate for every state as stored, not only the highest."""
     return pf.default_rate_by(master_table(spark, data_dir), "state")
 
 
 def missed_rate_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risk band: loans, mean missed-installment rate, mean days late and default rate."""
     return pf.missed_rate_by_risk_band(master_table(spark, data_dir))
 
 
@@ -45,22 +50,27 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among nine risk drivers and the default flag, 81 ordered pairs."""
     return pf.correlation_matrix(master_table(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, disbursed amount and default rate per origination month that has loans ('yyyy-MM')."""
     return pf.monthly_trends(master_table(spark, data_dir))
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free month-start series of loans, disbursed amount and default rate (the forecast input)."""
     return pf.monthly_series(master_table(spark, data_dir))
 
 
 def monthly_series_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly origination series per state, each over its own month range."""
     return pf.monthly_series(master_table(spark, data_dir), ["state"])
 
 
 def monthly_series_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly origination series per loan purpose, each over its own month range."""
     return pf.monthly_series(master_table(spark, data_dir), ["loan_purpose"])
 
 
