@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,12 +88,22 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     train = splits.where(F.col("split") == "train").drop("split")
     test = splits.where(F.col("split") == "test").drop("split")
     fitted = mdl.fit_default_models(mdl.with_weights(train, mdl.balanced_weights(train)), trees=trees)
-    test_scores, aucs = {}, {}
+    # Preprocess once and score every loan with both models in one pass.
+    prep = PipelineModel(stages=fitted["forest"].stages[:-1])
+    scored = prep.transform(splits)
     for name, model in fitted.items():
-        path = os.path.join(root, f"test_scores_{name}")
-        mdl.predict_default(model, test).write.parquet(path)
-        test_scores[name] = spark.read.parquet(path)
-        aucs[name] = roc_auc(test_scores[name]).first()["auc"]
+        clf = model.stages[-1].copy()
+        clf.setProbabilityCol(f"_prob_{name}").setRawPredictionCol(f"_raw_{name}").setPredictionCol(f"_pred_{name}")
+        scored = clf.transform(scored)
+    both_path = os.path.join(root, "scores_both_models")
+    scored.select("loan_id", "customer_id", "is_default", "split", *[
+        vector_to_array(F.col(f"_prob_{name}"))[1].alias(name) for name in fitted]).write.parquet(both_path)
+    both = spark.read.parquet(both_path)
+    test_scores = {name: both.where(F.col("split") == "test").select("loan_id", "is_default",
+                                                                       F.col(name).alias("probability"))
+                   for name in fitted}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        aucs = dict(zip(test_scores, pool.map(lambda n: roc_auc(test_scores[n]).first()["auc"], test_scores)))
     winner = "forest" if (aucs["forest"] or 0.0) >= (aucs["logistic"] or 0.0) else "logistic"
     comparison = spark.createDataFrame(
         [(mdl.MODEL_NAMES[n], aucs[n], n == winner) for n in ("logistic", "forest")],
@@ -99,10 +112,8 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     model_path = os.path.join(root, "default_model")
     fitted[winner].write().save(model_path)
     save_cleaning_statistics(spark, data_dir, model_path)
-    best = PipelineModel.load(model_path)
-    scored = mdl.predict_default(best, splits, keep=("loan_id", "customer_id", "is_default"),
-                                 out="default_probability")
-    scored.select("*", risk_tier(F.col("default_probability")).alias("predicted_risk_tier")).write.parquet(
+    both.select("loan_id", "customer_id", "is_default", F.col(winner).alias("default_probability")).select(
+        "*", risk_tier(F.col("default_probability")).alias("predicted_risk_tier")).write.parquet(
         os.path.join(root, "loan_risk_scores"))
     forest = fitted["forest"]
     names = mdl.feature_names(forest)
