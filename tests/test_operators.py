@@ -283,3 +283,20 @@ def test_roll_rates_small_example(spark):
     got = {(r[0], r[1]): (r[2], r[3]) for r in roll_rates(spark.createDataFrame(rows, INSTALLMENTS)).collect()}
     assert got == {("on_time", "late_31_60"): (1, 1.0), ("late_31_60", "missed"): (1, 1.0),
                    ("late_1_30", "on_time"): (1, 1.0)}
+
+
+def test_keyed_forecast_nulls_for_sparse_keys(spark):
+    from riskloom.operators.forecast import forecast_monthly
+    months = [dt.date(2022 + i // 12, i % 12 + 1, 1) for i in range(30)]
+    rows = [("dense", m, 0.1 + 0.01 * (i % 12)) for i, m in enumerate(months)]
+    # the sparse key has one observed month, one empty month and a last (dropped) month
+    rows += [("sparse", dt.date(2023, 1, 1), 0.2), ("sparse", dt.date(2023, 2, 1), None),
+             ("sparse", dt.date(2023, 3, 1), 0.4)]
+    series = spark.createDataFrame(rows, "loan_purpose string, ds date, default_rate double")
+    out = forecast_monthly(series, "default_rate", ["loan_purpose"]).toPandas()
+    sparse = out[out["loan_purpose"] == "sparse"].sort_values("ds")
+    dense = out[out["loan_purpose"] == "dense"].sort_values("ds")
+    assert sparse["yhat"].isna().all() and len(sparse) == 2 + 6
+    assert list(sparse["ds"])[2] == dt.date(2023, 3, 1)
+    assert len(dense) == 12 and dense["yhat"].notna().all()
+    assert (dense["yhat_lower"] <= dense["yhat"]).all() and (dense["yhat"] <= dense["yhat_upper"]).all()
