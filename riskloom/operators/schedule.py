@@ -31,13 +31,14 @@ def reconcile(expected: DataFrame, installments: DataFrame) -> DataFrame:
     """Installment keys whose records are missing, unexpected, repeated or conflicting.
 
     ``records`` is the number of records for the key; a key that is expected
-    and recorded exactly once is not reported.
+    and recorded exactly once is not reported.  ``expected`` holds each key
+    once, as :func:`installment_schedule` of unique loans does.
     """
     recorded = installments.where(F.col("installment_no").isNotNull())
     per_row = recorded.groupBy(*recorded.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy("loan_id", "installment_no").agg(
         F.sum("_copies").cast("long").alias("n"), F.count(F.lit(1)).cast("long").alias("m"))
-    keys = expected.select("loan_id", "installment_no", F.lit(True).alias("_expected")).distinct()
+    keys = expected.select("loan_id", "installment_no", F.lit(True).alias("_expected"))
     both = keys.join(per_key, ["loan_id", "installment_no"], "full_outer")
     exp = F.coalesce(F.col("_expected"), F.lit(False))
     n = F.coalesce(F.col("n"), F.lit(0))
