@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ PAIR_COST = 1 / 8192
 #: Tokens that are packed together; bounds a task's memory.
 BLOCK_TOKENS = 2 << 20
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -26,11 +27,17 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 _MARK = "7"
 
 
+def _plain(word: str) -> bool:
+    """Latin letters only, in lower case too: the tokenizer takes such a word as one unit."""
+    return max(word) < "\u0250" and word.lower().isalpha()
+
+
 class WordEncoder:
     """Token ids of texts, looked up word by word.
 
     The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its space-separated words, and frequent words are encoded once.
+    ids are those of its space-separated words. Frequent words are encoded once, and a
+    full stop or comma after a word, which is a token of its own, separately from it.
     """
 
     def __init__(self, path: str):
@@ -39,30 +46,42 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, new: list[str]) -> None:
-        alone = [w for w in new if _MARK in w]
-        for word, found in zip(alone, self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        joined = [w for w in new if _MARK not in w]
-        lots = [joined[i: i + 512] for i in range(0, len(joined), 512)]
-        texts = [f" {_MARK} ".join(lot) + f" {_MARK}" for lot in lots]
+    def _encode_joined(self, words: list[str], between: str, ends: Callable[[np.ndarray], np.ndarray], skip: int) -> None:
+        """Encode words in long texts. ends: tells the last id of each word, or the mark after it, which skip leaves out."""
+        lots = [words[i: i + 512] for i in range(0, len(words), 512)]
+        texts = [between.join(lot) + between for lot in lots]
         for lot, found in zip(lots, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(ids == self._mark).tolist()
             data, start = ids.tobytes(), 0
-            for word, end in zip(lot, ends, strict=True):
-                self._known[word] = data[4 * start: 4 * end]
+            for word, end in zip(lot, np.flatnonzero(ends(ids)).tolist(), strict=True):
+                self._known[word] = data[4 * start: 4 * (end + 1 - skip)]
                 start = end + 1
 
+    def _learn(self, new: set[str]) -> None:
+        stems = {w: w[:-1] for w in new if w[-1] in ".," and len(w) > 1 and _plain(w[:-1])}
+        rest = (new - stems.keys()) | ({*stems.values(), ".", ","} - self._known.keys())
+        plain = [w for w in rest if _plain(w)]
+        other = rest.difference(plain)
+        alone = [w for w in other if _MARK in w]
+        for word, found in zip(alone, self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, "<u4").tobytes()
+        self._encode_joined(plain, " ", lambda ids: self._ends_word[ids], 0)
+        self._encode_joined([w for w in other if _MARK not in w], f" {_MARK} ", lambda ids: ids == self._mark, 1)
+        for word, stem in stems.items():
+            self._known[word] = self._known[stem] + self._known[word[-1]]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        used = {w for ws in split for w in ws}
+        used = set(chain.from_iterable(split))
         if len(self._known) > KNOWN_WORDS:
             self._known = {"": b""}
-        self._learn(list(used - self._known.keys()))
+        self._learn(used - self._known.keys())
         return [b"".join(map(self._known.__getitem__, ws)) for ws in split]
 
 
