@@ -9,11 +9,11 @@ document spares it the others. The order changes the running time, never the ver
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import bind
 from riskloom.session import stage
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -21,11 +21,6 @@ SPACE = r"[\x20\x09-\x0D]+"
 SAMPLE_ROWS = 2_000
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once and use it several times, inside functions of array elements too."""
-    return F.transform(F.array(value), use)[0]
-
-
 def word_list(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
@@ -34,7 +29,7 @@ def word_list(text: Column) -> Column:
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint")
+    return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint")
 
 
 def repeated_words(words: Column) -> Column:
@@ -46,14 +41,14 @@ def repeated_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         ordered = F.sort_array(F.transform(found, lambda x, i: F.struct(x.alias("run"), i.alias("at"))))
-        repeats = _with(ordered, lambda s: F.filter(F.transform(s, lambda x, i: F.when(
+        repeats = bind(ordered, lambda s: F.filter(F.transform(s, lambda x, i: F.when(
             (x["run"] == F.get(s, i + 1)["run"]) | (x["run"] == F.get(s, i - 1)["run"]), x["at"])), lambda x: x.isNotNull()))
         start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
         return F.aggregate(F.sort_array(repeats), start, lambda a, at: F.struct(
             (a["words"] + at + 3 - F.greatest(a["end"], at)).alias("words"), (at + 3).alias("end")))["words"]
 
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return _with(_with(hashes, runs), lambda r: F.when(
+    return bind(bind(hashes, runs), lambda r: F.when(
         F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r))).cast("bigint")
 
 

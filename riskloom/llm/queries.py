@@ -7,7 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontaminate, near_dedup, packing
+from riskloom.llm import (
+    decontaminate,
+    hilbert,
+    license_rules,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_cascade,
+    url_templates,
+)
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +43,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_items(_table(spark, folder, "documents"), items)
 
 
+def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in eight shards of equal row counts along a Hilbert curve over source, language and length."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        "source", "lang")
+    return hilbert.hilbert_shards(docs, ["source", "lang", "size"], "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents' tokens in training sequences, with a checksum of each piece's ids."""
     pieces = packing.pack(_table(spark, folder, "documents"), vocabulary())
@@ -32,6 +60,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its lines that repeat or nearly repeat earlier lines."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents grant, with the sentences that say so."""
+    return license_rules.recognise(_table(spark, folder, "documents")).select("doc_id", "licenses", "sentences")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and the quality verdict of every document."""
+    return quality_cascade.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict for every page's url, by rules and else by its path template."""
+    labels = _table(spark, folder, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+    return url_templates.judge(_table(spark, folder, "pages"), labels, URL_RULES)
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
