@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.5
 #: Words per run when overlap is verified; a shorter question or answer is one run.
 RUN = 5
+#: Words per term of the index. Pairs of words are rare enough to pass over most passages unread.
+TERM_WORDS = 2
 #: Items per block of a posting list.
 BLOCK = 16
 #: Characters of benchmark text that one index may hold; a larger benchmark is searched in several passes.
@@ -48,15 +51,19 @@ class Index:
     """BM25 postings of benchmark items, with scores divided by each item's own score."""
 
     def __init__(self, items: pa.Table):
+        size = pc.binary_length(pc.binary_join_element_wise(
+            *(pc.fill_null(items[c], "") for c in ("question", "answer")), ""))
+        items = items.take(pc.sort_indices(size))  # items of like length share blocks, which makes their bounds tight
         self.ids = items["item_id"].to_pylist()
         question, answer = (ta.words(items[c].combine_chunks(), ta.ALPHANUMERIC) for c in ("question", "answer"))
         self.parts = [(ta.shingles(part, RUN), part.counts) for part in (question, answer)]
+        terms_of = [ta.shingles(part, TERM_WORDS) for part in (question, answer)]
         n = len(self.ids)
-        owner = np.concatenate([np.repeat(np.arange(n), w.counts) for w in (question, answer)])
+        owner = np.concatenate([np.repeat(np.arange(n), t.counts) for t in terms_of])
         sizes = np.bincount(owner, minlength=n)
         #: Words of the longest item; a passage of twice as many, begun every so many, holds any item whole.
-        self.stride = max(32, int(sizes.max(initial=0)))
-        terms, at = np.unique(np.concatenate([question.hashes, answer.hashes]), return_inverse=True)
+        self.stride = max(32, int((question.counts + answer.counts).max(initial=0)))
+        terms, at = np.unique(np.concatenate([t.hashes for t in terms_of]), return_inverse=True)
         pairs, counts = np.unique(at.astype(np.int64) * n + owner, return_counts=True)
         term, item = pairs // n, pairs % n
         found_in = np.bincount(term, minlength=len(terms))
@@ -67,10 +74,11 @@ class Index:
         self.terms, self.postings = terms, []
         bounds = np.searchsorted(term, np.arange(len(terms) + 1))
         for a, b in zip(bounds, bounds[1:]):
-            starts = np.arange(a, b, BLOCK)
-            self.postings.append(Postings(item[a:b], score[a:b], item[np.minimum(starts + BLOCK, b) - 1],
+            starts = a + np.unique(item[a:b] // BLOCK, return_index=True)[1]
+            self.postings.append(Postings(item[a:b], score[a:b], item[np.append(starts[1:], b) - 1],
                                           np.maximum.reduceat(score, starts), float(score[a:b].max())))
-        self.tops = np.array([p.top for p in self.postings] + [0.0])
+        self.bounds = np.zeros((-(-n // BLOCK), len(terms) + 1))
+        np.maximum.at(self.bounds, (item // BLOCK, term), score)
         self._seen = np.zeros(1 << 20, dtype=bool)
         self._seen[terms & np.uint64((1 << 20) - 1)] = True
 
@@ -132,30 +140,47 @@ class Index:
             shares.append(float(np.isin(own, held).mean()) if len(own) else 1.0)
         return shares
 
+    def candidates(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, first word and end of the passages that can reach the threshold in some block of items.
+
+        Every text is cut into strides, and a passage is two neighbouring ones. The highest scores that a stride's
+        words have in a block of items add up to a bound for it.
+        """
+        counts = np.diff(bounds)
+        strides = -(-counts // self.stride)
+        first = np.cumsum(strides) - strides
+        known = np.flatnonzero(terms < len(self.terms))
+        text = np.searchsorted(bounds, known, side="right") - 1
+        stride = first[text] + (known - bounds[text]) // self.stride
+        pairs = np.unique(stride * len(self.terms) + terms[known])
+        stride, term = pairs // len(self.terms), pairs % len(self.terms)
+        owner = np.repeat(np.arange(len(counts)), strides)
+        with_next = np.append(owner[1:] == owner[:-1], False)
+        reaches = np.zeros(len(owner), dtype=bool)
+        for block in self.bounds:
+            reach = np.bincount(stride, block[term], minlength=len(owner))
+            reaches |= reach + np.where(with_next, np.append(reach[1:], 0.0), 0.0) >= LEAST_SCORE - 1e-9
+        found = np.flatnonzero(reaches)
+        start = bounds[owner[found]] + self.stride * (found - first[owner[found]])
+        return owner[found], start, np.minimum(start + 2 * self.stride, bounds[owner[found] + 1])
+
     def matches(self, texts: pa.Array) -> list[tuple]:
         """(text number, item, first word, score, question overlap, answer overlap) per matching passage."""
         found = ta.words(texts, ta.ALPHANUMERIC)
-        terms = self.term_numbers(found.hashes)
-        reach = np.concatenate([[0.0], np.cumsum(self.tops[terms])])
-        text, first, end = passages(found.counts, found.bounds, self.stride)
+        pairs = ta.shingles(found, TERM_WORDS)
+        terms = self.term_numbers(pairs.hashes)
         rows = []
-        for k in np.flatnonzero(reach[end] - reach[first] >= LEAST_SCORE - 1e-9):
-            query = np.unique(terms[first[k]: end[k]])
+        for text, first, end in zip(*(x.tolist() for x in self.candidates(terms, pairs.bounds))):
+            query = np.unique(terms[first:end])
             for item, score in self.search(query[query < len(self.terms)].tolist(), LEAST_SCORE):
-                shares = self.overlaps(item, found.hashes[first[k]: end[k]])
+                word = first - int(pairs.bounds[text])
+                start = int(found.bounds[text]) + word
+                shares = self.overlaps(item, found.hashes[start: start + end - first + TERM_WORDS - 1])
                 if min(shares) >= LEAST_OVERLAP:
-                    rows.append((int(text[k]), self.ids[item], int(first[k] - found.bounds[text[k]]), score, *shares))
+                    rows.append((text, self.ids[item], word, score, *shares))
         return rows
 
 
-def passages(counts: np.ndarray, bounds: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and end of passages of 2 * stride words, one every ``stride`` words."""
-    each = np.maximum(1, -(-counts // stride) - 1) * (counts > 0)
-    text = np.repeat(np.arange(len(counts)), each)
-    first = bounds[text] + stride * (np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each))
-    return text, first, np.minimum(first + 2 * stride, bounds[text + 1])
-
-
 def question_and_answer(items: DataFrame) -> DataFrame:
     """Split items that are one text: the last sentence is the answer, all before it the question."""
     text = F.coalesce("text", F.lit(""))

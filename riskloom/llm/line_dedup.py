@@ -26,6 +26,8 @@ MIN_CHARS = 20
 EDITS = 1
 #: Lines sharing a segment that are all compared; larger groups are split by finer segments.
 SMALL_GROUP = 24
+#: Size of the filter that finds the lines whose text is needed (8 MB).
+FILTER_BITS = 1 << 26
 #: Factor by which segments get finer.
 FINER = 4
 #: A document that repeats more than this share of its lines is a copy, not one with boilerplate.
@@ -129,13 +131,26 @@ def _keys(texts: DataFrame, segments: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, "key bigint, line bigint, probes boolean")
 
 
+def _filter(lines: DataFrame) -> np.ndarray:
+    """A Bloom filter of line hashes: ``FILTER_BITS`` bits, however many lines there are."""
+    bit = F.pmod("line", F.lit(FILTER_BITS))
+    words = lines.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
 def _contents(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of each of some lines."""
+    """The text of each of some lines. A filter keeps most others from being shuffled, and a join all."""
+    shared = texts.sparkSession.sparkContext.broadcast(_filter(lines))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.blocks(batches):
             found = Lines(batch.column("text"))
-            _, once = np.unique(found.hash, return_index=True)
+            line, once = np.unique(found.hash, return_index=True)
+            bit = (line.view(np.int64) % FILTER_BITS).astype(np.int64)
+            once = once[shared.value[bit >> 6] >> (bit & 63) & 1 == 1]
             split: dict[int, list[str]] = {}
             content = []
             for t, n in zip(found.text[once].tolist(), found.number[once].tolist()):

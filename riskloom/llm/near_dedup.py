@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import text_arrays as ta
@@ -29,6 +29,10 @@ SIMILARITY = 0.8
 #: Documents sharing a band that are paired directly; larger groups are first linked to one member.
 SMALL_GROUP = 24
 
+#: Differing sample bits beyond which a pair isn't compared. A pair of similarity 0.8 differs in 12.5 of them on
+#: average and in more than 30 with a probability of about one in a million.
+MOST_BITS = 30
+
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -86,15 +90,23 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return total
 
 
+def sample_bits(signature: np.ndarray) -> np.ndarray:
+    """One bit of every coordinate, in two 64-bit numbers per document."""
+    bits = np.zeros((len(signature), 128), dtype=np.uint8)
+    bits[:, :COORDINATES] = signature & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in ta.blocks(batches):
         found = ta.shingles(ta.words(batch.column("text")))
-        values = pa.array(bands(signatures(found)).view(np.int64).ravel())
+        signature = signatures(found)
+        values, bits = pa.array(bands(signature).view(np.int64).ravel()), sample_bits(signature)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS), values)
         none = pa.array(found.counts == 0)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("digest"), pc.if_else(none, None, lists)],
-            names=["doc_id", "digest", "bands"])
+            [batch.column("doc_id"), batch.column("digest"), pc.if_else(none, None, lists),
+             pa.array(bits[:, 0]), pa.array(bits[:, 1])], names=["doc_id", "digest", "bands", "bits", "more_bits"])
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -120,6 +132,14 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _verify, "a bigint, b bigint")
 
 
+def _alike(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of members of a band whose sample bits don't rule out that they are similar."""
+    differ = sum(F.bit_count(F.col(f"left.{c}").bitwiseXOR(F.col(f"right.{c}"))) for c in ("bits", "more_bits"))
+    return left.alias("left").join(right.alias("right"), (F.col("left.band") == F.col("right.band")) & (
+        F.col("left.node") < F.col("right.node")) & (differ <= MOST_BITS) & (F.lit(True) if condition is None else condition)).select(
+        F.col("left.node").alias("a"), F.col("right.node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal or have a weighted Jaccard similarity of 0.8 or more.
 
@@ -137,16 +157,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     hashed = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
-    sketch = stage(hashed.mapInArrow(_sketch, "doc_id bigint, digest binary, bands array<bigint>"), "sketches")
+    sketch = stage(hashed.mapInArrow(_sketch, "doc_id bigint, digest binary, bands array<bigint>, bits bigint, more_bits bigint"), "sketches")
     nodes = stage(sketch.groupBy("digest").agg(F.min("doc_id").alias("node")), "representatives")
     keyed = (sketch.join(nodes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
-             .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")))
+             .select(F.col("doc_id").alias("node"), "bits", "more_bits", F.explode("bands").alias("band")))
     groups = keyed.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
     shared = stage(keyed.join(groups, "band"), "bands")
 
-    small = shared.where(F.col("members") <= SMALL_GROUP).select("band", "node")
-    pairs = small.select("band", F.col("node").alias("a")).join(
-        small.select("band", F.col("node").alias("b")), "band").where("a < b").select("a", "b")
+    small = shared.where(F.col("members") <= SMALL_GROUP)
+    pairs = _alike(small, small).select("a", "b")
     stars = shared.where((F.col("members") > SMALL_GROUP) & (F.col("first") < F.col("node"))).select(
         F.col("first").alias("a"), F.col("node").alias("b"))
     pairs = stage(pairs.unionAll(stars).distinct(), "pairs")
@@ -155,16 +174,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stage(_similar(pairs, texts), "links")
     labels = components(links)
 
-    large = shared.where(F.col("members") > SMALL_GROUP).select("band", "node")
+    large = shared.where(F.col("members") > SMALL_GROUP)
     if not large.isEmpty():
         large = stage(large.join(labels, "node", "left").select(
-            "band", "node", F.coalesce("label", "node").alias("label")), "large-groups")
+            "band", "node", "bits", "more_bits", F.coalesce("label", "node").alias("label")), "large-groups")
         apart = large.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         members = large.join(apart.select("band"), "band", "left_semi")
-        other = members.select("band", F.col("node").alias("b"), F.col("label").alias("other"))
-        cross = (members.withColumnRenamed("node", "a").join(other, "band")
-                 .where((F.col("a") < F.col("b")) & (F.col("label") != F.col("other"))).select("a", "b").distinct()
-                 .join(pairs, ["a", "b"], "left_anti"))
+        cross = _alike(members, members, F.col("left.label") != F.col("right.label")).distinct().join(pairs, ["a", "b"], "left_anti")
         links = links.unionAll(stage(_similar(cross, texts), "links"))
         labels = components(links)
 

@@ -86,7 +86,7 @@ def rules() -> dict[str, Column]:
 
 def cascade_order(docs: DataFrame, conditions: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejected documents per second on a sample, the most first; ties by name."""
-    sample = stage(docs.limit(sample_rows), "rule-sample")
+    sample = stage(measures(stage(docs.limit(sample_rows), "sample")), "rule-sample")
     gains = {}
     for name, rejects in conditions.items():
         began = time.perf_counter()
@@ -105,7 +105,7 @@ def judge(docs: DataFrame) -> DataFrame:
     measured = measures(docs)
     conditions = rules()
     rejected = F.lit(False)
-    for name in cascade_order(measured, conditions):
+    for name in cascade_order(docs, conditions):
         rejected = rejected | conditions[name]
     return measured.withColumn("base_failed", base_failed()).withColumn("kept", ~(F.col("base_failed") | rejected))
 
