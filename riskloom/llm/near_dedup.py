@@ -132,12 +132,25 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         _verify, "a bigint, b bigint")
 
 
-def _alike(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Pairs (a, b), a < b, of members of a band whose sample bits don't rule out that they are similar."""
+def _alike(left: DataFrame, right: DataFrame, either: bool = False) -> DataFrame:
+    """Pairs (a, b), a < b, of members of a band that have no common label and whose sample bits allow that they are similar.
+
+    either: the smaller of a pair may be on the right as well.
+    """
+    l, r = left.alias("left"), right.alias("right")
     differ = sum(F.bit_count(F.col(f"left.{c}").bitwiseXOR(F.col(f"right.{c}"))) for c in ("bits", "more_bits"))
-    return left.alias("left").join(right.alias("right"), (F.col("left.band") == F.col("right.band")) & (
-        F.col("left.node") < F.col("right.node")) & (differ <= MOST_BITS) & (F.lit(True) if condition is None else condition)).select(
-        F.col("left.node").alias("a"), F.col("right.node").alias("b"))
+    order = F.col("left.node") != F.col("right.node") if either else F.col("left.node") < F.col("right.node")
+    if "label" in left.columns:
+        order &= F.col("left.label") != F.col("right.label")
+    return l.join(r, (F.col("left.band") == F.col("right.band")) & order & (differ <= MOST_BITS)).select(
+        F.least("left.node", "right.node").alias("a"), F.greatest("left.node", "right.node").alias("b"))
+
+
+def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members, with their labels, of the groups whose members have more than one label."""
+    labelled = stage(groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "large-groups")
+    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return labelled.join(apart.select("band"), "band", "left_semi")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -151,8 +164,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal texts are first reduced to one representative. Representatives that share a band
     are candidates. Up to ``SMALL_GROUP`` of them are all paired; in a larger group each member is
-    paired with the first one, and after these links have formed classes, all pairs that the
-    classes leave apart are compared too. So large groups of copies cost one comparison a
+    paired with the first one. While that leaves a group in several classes, its members are paired with the one
+    that has the most links, which is the text that the others were copied from; when this finds nothing
+    new, all pairs of different classes are compared. So large groups of copies cost a few comparisons a
     member, and no link between different texts is lost.
     """
     text = F.coalesce("text", F.lit(""))
@@ -165,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stage(keyed.join(groups, "band"), "bands")
 
     small = shared.where(F.col("members") <= SMALL_GROUP)
-    pairs = _alike(small, small).select("a", "b")
+    pairs = _alike(small, small)
     stars = shared.where((F.col("members") > SMALL_GROUP) & (F.col("first") < F.col("node"))).select(
         F.col("first").alias("a"), F.col("node").alias("b"))
     pairs = stage(pairs.unionAll(stars).distinct(), "pairs")
@@ -174,14 +188,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stage(_similar(pairs, texts), "links")
     labels = components(links)
 
-    large = shared.where(F.col("members") > SMALL_GROUP)
-    if not large.isEmpty():
-        large = stage(large.join(labels, "node", "left").select(
-            "band", "node", "bits", "more_bits", F.coalesce("label", "node").alias("label")), "large-groups")
-        apart = large.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = large.join(apart.select("band"), "band", "left_semi")
-        cross = _alike(members, members, F.col("left.label") != F.col("right.label")).distinct().join(pairs, ["a", "b"], "left_anti")
-        links = links.unionAll(stage(_similar(cross, texts), "links"))
+    large = shared.where(F.col("members") > SMALL_GROUP).select("band", "node", "bits", "more_bits")
+    while True:
+        members = stage(_apart(large, labels), "groups-apart")
+        if members.isEmpty():
+            break
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+        hubs = members.join(degrees, "node", "left").groupBy("band").agg(
+            F.max(F.struct(F.coalesce("count", F.lit(0)), -F.col("node"), "node", "bits", "more_bits", "label")).alias("hub")).select("band", "hub.*")
+        tried = stage(_alike(members, hubs, either=True).distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
+        found = stage(_similar(tried, texts), "links")
+        pairs = pairs.unionAll(tried)
+        if found.isEmpty():
+            rest = _alike(members, members).distinct().join(pairs, ["a", "b"], "left_anti")
+            links = links.unionAll(stage(_similar(rest, texts), "links"))
+            labels = components(links)
+            break
+        links = links.unionAll(found)
         labels = components(links)
 
     classes = nodes.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("class_id"))
