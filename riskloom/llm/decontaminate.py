@@ -55,7 +55,7 @@ class Index:
             *(pc.fill_null(items[c], "") for c in ("question", "answer")), ""))
         items = items.take(pc.sort_indices(size))  # items of like length share blocks, which makes their bounds tight
         self.ids = items["item_id"].to_pylist()
-        question, answer = (ta.words(items[c].combine_chunks(), ta.ALPHANUMERIC) for c in ("question", "answer"))
+        question, answer = (ta.words(pc.utf8_lower(items[c].combine_chunks()), ta.ALPHANUMERIC) for c in ("question", "answer"))
         self.parts = [(ta.shingles(part, RUN), part.counts) for part in (question, answer)]
         terms_of = [ta.shingles(part, TERM_WORDS) for part in (question, answer)]
         n = len(self.ids)
@@ -166,7 +166,7 @@ class Index:
 
     def matches(self, texts: pa.Array) -> list[tuple]:
         """(text number, item, first word, score, question overlap, answer overlap) per matching passage."""
-        found = ta.words(texts, ta.ALPHANUMERIC)
+        found = ta.words(pc.utf8_lower(texts), ta.ALPHANUMERIC)
         pairs = ta.shingles(found, TERM_WORDS)
         terms = self.term_numbers(pairs.hashes)
         rows = []
