@@ -96,22 +96,13 @@ def _logistic(total_weight: float, max_iter: int = 1000, tol: float = 1e-6) -> L
                               fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
 
 
-def split_statistics_budget(spark) -> int:
-    """Memory (MB) each forest task may use for split statistics.
-
-    Spark's default is 256 MB per task.  In local mode every task shares the
-    driver's heap, so the budget is capped at a quarter of the heap divided by
-    the number of cores.
-    """
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        return 256
-    heap_mb = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
-    return int(max(16, min(256, heap_mb // (4 * max(1, sc.defaultParallelism)))))
+#: Memory (MB) each forest task may use for split statistics. It decides how many nodes are grown together, and
+#: with that their random features, so it is the same on every machine; small enough for a 1 GB heap on 8 cores.
+SPLIT_MEMORY_MB = 32
 
 
 def _forest(trees: int = 300, depth: int = 10, min_leaf: int = 20, seed: int = 42,
-            memory_mb: int = 256) -> RandomForestClassifier:
+            memory_mb: int = SPLIT_MEMORY_MB) -> RandomForestClassifier:
     """Class-weighted random forest: bootstrap samples, Gini, square-root feature sampling."""
     return RandomForestClassifier(featuresCol="features", labelCol="_label", weightCol="weight", numTrees=trees,
                                   maxDepth=depth, minInstancesPerNode=min_leaf, impurity="gini",
@@ -134,8 +125,7 @@ def fit_default_models(train: DataFrame, label: str = "is_default", trees: int =
     feats = prep.transform(labelled).select("features", "_label", "weight").cache()
     try:
         total_weight = feats.agg(F.sum("weight")).first()[0]
-        budget = split_statistics_budget(train.sparkSession)
-        makers = {"logistic": lambda: _logistic(total_weight), "forest": lambda: _forest(trees, memory_mb=budget)}
+        makers = {"logistic": lambda: _logistic(total_weight), "forest": lambda: _forest(trees)}
         with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
             # Each learner gets an uncached projection of the cached vectors, so it keeps its own
             # decoded training instances rather than decoding cached rows on every pass.

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,10 +14,6 @@ def data_root() -> str:
 def spark():
     session = build_session("riskloom-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="riskloom-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -333,3 +333,21 @@ def test_validation_rules_fire_one_by_one(spark):
                           ("C5", "untrimmed_text"), ("C6", "unknown_category"), ("C7", "unknown_category"),
                           ("C8", "duplicate_key"), ("C8", "untrimmed_text,unknown_category,duplicate_key")],
                          key=str)
+
+
+def test_full_refresh_resumes_after_a_stop_in_training(spark, small_dir, monkeypatch):
+    """A stop after the first training output leaves files that the next attempt doesn't trip over."""
+    from riskloom.plans import modeling
+    from riskloom.plans.refresh import full_refresh
+    from riskloom.session import scratch_path
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    out = scratch_path(spark, "refresh")
+    with monkeypatch.context() as patched:
+        patched.setattr(modeling.mdl, "fit_default_models", stop)
+        with pytest.raises(KeyboardInterrupt):
+            full_refresh(spark, small_dir, out, trees=3, starts=1)
+    counts = {r.table_name: r.row_count for r in full_refresh(spark, small_dir, out, trees=3, starts=1).collect()}
+    assert counts["loan_risk_scores"] == counts["master_dataset"] and counts["model_comparison"] == 2
