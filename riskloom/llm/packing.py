@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from riskloom.llm import text_arrays as ta
+
 #: Sequence length in tokens.
 CAPACITY = 4096
 #: Relative cost of a document's token pairs against its tokens: attention grows with the
@@ -27,17 +29,16 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 _MARK = "7"
 
 
-def _plain(word: str) -> bool:
-    """Latin letters only, in lower case too: the tokenizer takes such a word as one unit."""
-    return max(word) < "\u0250" and word.lower().isalpha()
+#: Punctuation that the tokenizer always parts from letters before it.
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
     """Token ids of texts, looked up word by word.
 
     The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its space-separated words. Frequent words are encoded once, and a
-    full stop or comma after a word, which is a token of its own, separately from it.
+    ids are those of its space-separated words. Each word is encoded once. Latin words are
+    looked up in lower case, which the vocabulary uses throughout, and apart from punctuation behind them.
     """
 
     def __init__(self, path: str):
@@ -62,27 +63,49 @@ class WordEncoder:
                 self._known[word] = data[4 * start: 4 * (end + 1 - skip)]
                 start = end + 1
 
-    def _learn(self, new: set[str]) -> None:
-        stems = {w: w[:-1] for w in new if w[-1] in ".," and len(w) > 1 and _plain(w[:-1])}
-        rest = (new - stems.keys()) | ({*stems.values(), ".", ","} - self._known.keys())
-        plain = [w for w in rest if _plain(w)]
-        other = rest.difference(plain)
+    def _learn(self, new: list[str]) -> None:
+        stems, other = [], set()
+        for word in new:
+            stem = word.rstrip(_PUNCTUATION)
+            lower = stem.lower()
+            if lower.isalpha() and max(stem) < "\u0250":
+                stems.append(lower)
+                other.add(word[len(stem):])
+            else:
+                stems.append(None)
+                other.add(word)
+        other -= self._known.keys()
         alone = [w for w in other if _MARK in w]
         for word, found in zip(alone, self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
             self._known[word] = np.array(found.ids, "<u4").tobytes()
-        self._encode_joined(plain, " ", lambda ids: self._ends_word[ids], 0)
         self._encode_joined([w for w in other if _MARK not in w], f" {_MARK} ", lambda ids: ids == self._mark, 1)
-        for word, stem in stems.items():
-            self._known[word] = self._known[stem] + self._known[word[-1]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        used = set(chain.from_iterable(split))
+        plain = {w for w in stems if w and w not in self._known}
+        self._encode_joined(list(plain), " ", lambda ids: self._ends_word[ids], 0)
+        for word, stem in zip(new, stems):
+            if stem:
+                self._known[word] = self._known[stem] + self._known[word[len(stem):]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and each text's bounds among them; null counts as empty."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        used = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > KNOWN_WORDS:
             self._known = {"": b""}
-        self._learn(used - self._known.keys())
-        return [b"".join(map(self._known.__getitem__, ws)) for ws in split]
+        found = list(map(self._known.get, used))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([used[i] for i in new])
+        for i in new:
+            found[i] = self._known[used[i]]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at = words.indices.to_numpy()
+        each = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], each) + np.arange(ends[-1])
+        last = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
+        return ids[places], ends[np.concatenate([[0], last]).astype(np.int64)]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -174,16 +197,15 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataFrame:
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             base += max((p[3] for p in pieces), default=-1) + 1
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                found = [t + last for t in encode(rows.column("text").to_pylist())]
-                ids += rows.column("doc_id").to_pylist()
-                texts += found
-                tokens += sum(map(len, found)) // 4
-                if tokens >= BLOCK_TOKENS:
-                    yield from packed()
-                    ids, texts, tokens = [], [], 0
+        for rows in ta.blocks(batches):
+            found, bounds = encode(rows.column("text"))
+            data, bounds = found.tobytes(), (4 * bounds).tolist()
+            ids += rows.column("doc_id").to_pylist()
+            texts += [data[a:b] + last for a, b in zip(bounds, bounds[1:])]
+            tokens += len(found) + rows.num_rows
+            if tokens >= BLOCK_TOKENS:
+                yield from packed()
+                ids, texts, tokens = [], [], 0
         if texts:
             yield from packed()
 
