@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import stage
+
 CAPPED_COLUMNS = ["annual_income", "loan_amount", "dti_ratio", "avg_monthly_balance"]
 
 
@@ -45,11 +47,11 @@ def group_median_fill(df: DataFrame, value: str, by: str, *, approximate: bool =
     """Fill nulls in ``value`` with the median of its ``by`` group.
 
     Rows whose group key is null keep their value (filled or not).  The median
-    table has one row per distinct group; Spark broadcasts it when its measured
-    size allows and shuffles otherwise.
+    table has one row per distinct group and is written first, so Spark knows
+    its size: it broadcasts a small one and the rows stay where they are.
     """
     q = (approx_quantiles if approximate else exact_quantiles)(df, value, [0.5], [by], out="_med")
-    medians = q.select(by, F.col("_med")[0].alias("_group_median"))
+    medians = stage(q.select(by, F.col("_med")[0].alias("_group_median")), "group-medians")
     joined = df.join(medians, by, "left")
     return joined.select(*[F.coalesce(F.col(c), F.col("_group_median")).alias(c) if c == value else F.col(c)
                            for c in df.columns])

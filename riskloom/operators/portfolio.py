@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import approx_quantiles, exact_quantiles
+from riskloom.session import stage
 
 CORRELATION_VARIABLES = ["credit_score", "dti_ratio", "loan_amount", "interest_rate", "annual_income",
                          "missed_installment_rate", "avg_days_late", "num_bounced_payments_last_year", "is_default"]
@@ -60,6 +61,8 @@ def box_stats(master: DataFrame, cols: Sequence[str] = BOX_COLUMNS, by: str = "i
                      F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
     stats = stats.withColumn("lo_fence", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
         "hi_fence", F.col("q3") + F.lit(1.5) * F.col("iqr"))
+    # Written first, so Spark knows that it is small enough to broadcast to the rows.
+    stats = stage(stats, "box-quartiles")
     v = F.col("value")
     tails = (stacked.join(stats, ["column_name", by])
              .groupBy("column_name", by)

@@ -11,12 +11,13 @@ from riskloom.operators.repayment import finish_summary, repayment_partials
 from riskloom.plans.inputs import raw_tables
 from riskloom.session import scratch_path
 from riskloom.sources.store import VersionedTable
-from riskloom.streaming.jobs import merge_partials
+from riskloom.streaming.jobs import add_partials, current_partials
 
 
 def apply_delivery(table: VersionedTable, delivery: DataFrame, delivery_id: str) -> bool:
-    """Merge one delivery of installment records into the summary counters, keyed by loan_id.
+    """Add one delivery of installment records to the summary counters, keyed by loan_id.
 
+    Only the delivery's own counters are written; readers add them up.
     Exact repeats inside the delivery count once.  The ids of applied
     deliveries are stored with each version, so applying a delivery again
     changes nothing.  Returns whether a new version was committed.
@@ -25,14 +26,13 @@ def apply_delivery(table: VersionedTable, delivery: DataFrame, delivery_id: str)
     applied = table.meta().get("applied", []) if latest is not None else []
     if delivery_id in applied:
         return False
-    merged = merge_partials(table.read() if latest is not None else None, repayment_partials(delivery.distinct()))
-    table.write(merged, (latest or 0) + 1, {"applied": [*applied, delivery_id]})
+    add_partials(table, repayment_partials(delivery.distinct()), (latest or 0) + 1, {"applied": [*applied, delivery_id]})
     return True
 
 
 def current_summary(table: VersionedTable) -> DataFrame | None:
     """The repayment summary as of the last committed delivery (readable between deliveries)."""
-    latest = table.read()
+    latest = current_partials(table)
     return None if latest is None else finish_summary(latest)
 
 

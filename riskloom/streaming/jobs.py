@@ -27,6 +27,9 @@ from riskloom.operators.repayment import finish_summary, repayment_partials, rep
 from riskloom.sources.schemas import INSTALLMENTS, LOAN_ACCOUNTS
 from riskloom.sources.store import VersionedTable, is_file
 
+#: Versions of the repayment counters after which all are merged into one.
+MERGE_EVERY = 32
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files at ``path`` (a folder, or one file) with a declared schema."""
@@ -48,20 +51,44 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
     return q
 
 
-def merge_partials(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Combine additive per-loan repayment counters (sums add, maxima take the larger).
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine additive repayment counters into one row per loan (sums add, maxima take the larger).
 
-    A union followed by one grouped aggregate: rows are combined map-side
-    before the shuffle, so a loan id with very many records stays cheap.
+    A grouped aggregate: rows are combined map-side before the shuffle, so a
+    loan id with very many records stays cheap.
     """
-    if old is None:
-        return new
-    both = old.select(*new.columns).unionByName(new)
-    return both.groupBy("loan_id").agg(
+    return partials.groupBy("loan_id").agg(
         F.sum("rows").alias("rows"), F.sum("missed").alias("missed"), F.sum("late_sum").alias("late_sum"),
         F.sum("late_count").alias("late_count"), F.max("late_max").alias("late_max"))
 
 
+def current_partials(table: VersionedTable, n: int | None = None) -> DataFrame | None:
+    """The repayment counters as of version ``n`` (the last by default); None before the first version.
+
+    Merges the counters of all versions back to the last one that holds everything.
+    """
+    found = table.committed()
+    paths = []
+    for version in sorted((v for v in found if n is None or v <= n), reverse=True):
+        paths.append(found[version])
+        if not table.meta(version).get("part"):
+            break
+    return merge_partials(table.spark.read.parquet(*paths)) if paths else None
+
+
+def add_partials(table: VersionedTable, new: DataFrame, n: int, meta: dict | None = None) -> None:
+    """Commit the repayment counters of new records as version ``n``.
+
+    The version holds only these, so a small delivery writes little. Every
+    ``MERGE_EVERY``-th version holds all counters merged, which bounds what a reader opens.
+    """
+    part = n % MERGE_EVERY != 0
+    old = None if part else current_partials(table, n - 1)
+    if old is not None:
+        new = merge_partials(old.select(*new.columns).unionByName(new))
+    table.write(new, n, {**(meta or {}), "part": part})
+
+
 def installment_dedupe_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
                               available_now: bool = True) -> DataFrame:
     """Append each distinct installment record to ``out_dir/rows`` exactly once.
@@ -83,22 +110,19 @@ def repayment_summary_stream(spark: SparkSession, source: str, out_dir: str, fil
     """Keep the per-loan repayment summary current as installment records stream in.
 
     New distinct records of each micro-batch are reduced to additive per-loan
-    counters and merged into the committed counters; the summary is
-    computed from the latest committed version.
+    counters and committed beside the earlier ones; the summary adds them up.
     """
     table = VersionedTable(spark, os.path.join(out_dir, "partials"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.path(batch_id + 1):
-            return
-        merged = merge_partials(table.read(batch_id) if batch_id > 0 else None, repayment_partials(batch))
-        table.write(merged, batch_id + 1)
+        if not table.path(batch_id + 1):
+            add_partials(table, repayment_partials(batch), batch_id + 1)
 
     rows = read_stream(spark, source, INSTALLMENTS, files_per_batch).dropDuplicates()
     writer = (rows.writeStream.foreachBatch(merge)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _run(writer, available_now)
-    latest = table.read()
+    latest = current_partials(table)
     if latest is None:
         return repayment_summary(spark.createDataFrame([], INSTALLMENTS))
     return finish_summary(latest)

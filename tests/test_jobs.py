@@ -172,6 +172,26 @@ def test_upsert_reapply_changes_nothing(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_delivery_writes_only_its_own_loans(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 3)
+    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "summary"))
+    inst = raw_tables(spark, small_dir).installments
+    parts = [inst.where(F.pmod(F.hash("loan_id", "due_date"), F.lit(5)) == i) for i in range(5)]
+    for i, part in enumerate(parts):
+        assert incremental.apply_delivery(table, part, str(i))
+    loans = [p.select("loan_id").distinct().count() for p in parts]
+    written = [table.read(n).count() for n in range(1, 6)]
+    assert [written[i] for i in (0, 1, 3, 4)] == [loans[i] for i in (0, 1, 3, 4)] and written[2] > loans[2]
+    got, want = incremental.current_summary(table), master.repayment_summary(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_kmeans_stopped_at_its_limit_is_an_error(spark, small_dir):
+    rollup = seg.customer_rollup(master_table(spark, small_dir))
+    with pytest.raises(RuntimeError, match="still move"):
+        seg.elbow_costs(rollup, ks=[5], starts=2, max_iter=1)
+
+
 def test_full_refresh_resumes_after_a_stop(spark, small_dir, monkeypatch):
     tmp = tempfile.mkdtemp(prefix="refresh-")
     stopped, clean = os.path.join(tmp, "stopped"), os.path.join(tmp, "clean")

@@ -42,3 +42,20 @@ def test_model_scoring_needs_no_shuffle(spark, small_dir):
     t = modeling.trained(spark, small_dir)
     scored = modeling.mdl.predict_default(t.model(), t.splits)
     assert "Exchange" not in plan_of(scored)
+
+
+def test_small_statistics_are_broadcast_to_the_rows(spark, small_dir):
+    """Joins on keys of a few values don't shuffle loans or borrowers, however low the broadcast limit."""
+    from riskloom.operators import cleaning, portfolio, segmentation
+    from riskloom.plans.inputs import master_table
+    loans = master_table(spark, small_dir)
+    borrowers = segmentation.score_band_clusters(segmentation.customer_rollup(loans))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
+    try:
+        for df in (cleaning.group_median_fill(loans, "annual_income", "employment_type"), portfolio.box_stats(loans),
+                   segmentation.name_segments(borrowers, segmentation.cluster_profile(borrowers))):
+            p = plan_of(df)
+            assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
