@@ -33,6 +33,11 @@ SMALL_GROUP = 24
 #: average and in more than 30 with a probability of about one in a million.
 MOST_BITS = 30
 
+#: Texts of a large group that are compared at a time with as many others, fewer if they are longer than ``BLOCK_TEXT`` bytes.
+BLOCK, BLOCK_TEXT = 512, 16 << 10
+#: Shingles whose occurrences are multiplied at a time.
+COLUMNS = 2048
+
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -153,6 +158,60 @@ def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(apart.select("band"), "band", "left_semi")
 
 
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Similar pairs of different labels between the left and the right rows of a table of texts.
+
+    Shingles that both sides have are columns of two 0/1 matrices, whose product counts what each pair has in common.
+    """
+    found = ta.shingles(ta.words(table["text"].combine_chunks()))
+    owner = np.repeat(np.arange(table.num_rows), found.counts)
+    values, column = np.unique(_numbered(found.hashes, owner), return_inverse=True)
+    on_left = table["on_left"].to_numpy()
+    place = np.where(on_left, np.cumsum(on_left), np.cumsum(~on_left)) - 1
+    left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+    shared = np.bincount(column[on_left[owner]], minlength=len(values)).astype(bool)
+    shared &= np.bincount(column[~on_left[owner]], minlength=len(values)).astype(bool)
+    kept = shared[column]
+    column, owner = (np.cumsum(shared) - 1)[column[kept]], owner[kept]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        here = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        rows, at = owner[here], column[here] - first
+        sides = []
+        for side, size in ((on_left[rows], len(left)), (~on_left[rows], len(right))):
+            matrix = np.zeros((size, COLUMNS), dtype=np.float32)
+            matrix[place[rows[side]], at[side]] = 1
+            sides.append(matrix)
+        common += sides[0] @ sides[1].T
+    sizes, node, label = found.counts, table["node"].to_numpy(), table["label"].to_numpy()
+    together = sizes[left][:, None] + sizes[right][None, :] - common.astype(np.float64)
+    similar = (common >= SIMILARITY * together) & (common > 0) & (label[left][:, None] != label[right][None, :])
+    i, j = np.nonzero(similar)
+    a, b = node[left[i]], node[right[j]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _between_classes(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links (a, b) between members of one band that have different labels.
+
+    The members outside a band's largest class are compared with all of its members. Both are cut into blocks of
+    bounded size, and each pair of blocks is one small task, so no group is ever in one place and only links are written.
+    """
+    size = 1 + F.col("size") / BLOCK_TEXT
+    classes = members.join(texts.select("node", "size"), "node").groupBy("band", "label").agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+    groups = classes.groupBy("band").agg(F.max(F.struct("n", "label", "size")).alias("main"), F.sum("size").alias("size")).select(
+        "band", F.col("main.label").alias("main"), F.ceil(F.col("size") / BLOCK).alias("columns"),
+        F.greatest(F.ceil((F.col("size") - F.col("main.size")) / BLOCK), F.lit(1)).alias("rows"))
+    placed = members.join(stage(groups, "group-sizes"), "band")
+    block, all_of = (lambda n: F.pmod(F.xxhash64("node"), n)), (lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)))
+    left = placed.where("label != main").select("band", "node", "label", F.lit(True).alias("on_left"), block("rows").alias("row"), all_of("columns").alias("column"))
+    right = placed.select("band", "node", "label", F.lit(False).alias("on_left"), all_of("rows").alias("row"), block("columns").alias("column"))
+    return left.unionAll(right).join(texts.select("node", "text"), "node").groupBy("band", "row", "column").applyInArrow(
+        _compare_blocks, "a bigint, b bigint").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal or have a weighted Jaccard similarity of 0.8 or more.
 
@@ -164,10 +223,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal texts are first reduced to one representative. Representatives that share a band
     are candidates. Up to ``SMALL_GROUP`` of them are all paired; in a larger group each member is
-    paired with the first one. While that leaves a group in several classes, its members are paired with the one
-    that has the most links, which is the text that the others were copied from; when this finds nothing
-    new, all pairs of different classes are compared. So large groups of copies cost a few comparisons a
-    member, and no link between different texts is lost.
+    paired with the first one. If that leaves a group in several classes, its members are paired with the one
+    that has the most links, which is the text that the others were copied from. What is still outside a
+    group's largest class is compared with the whole group, block by block. So large groups of copies cost a few
+    comparisons a member, and no link between different texts is lost.
     """
     text = F.coalesce("text", F.lit(""))
     hashed = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
@@ -184,28 +243,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("first").alias("a"), F.col("node").alias("b"))
     pairs = stage(pairs.unionAll(stars).distinct(), "pairs")
     involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidates")
-    texts = stage(docs.select(F.col("doc_id").alias("node"), text.alias("text")).join(involved, "node", "left_semi"), "texts")
+    texts = stage(docs.select(F.col("doc_id").alias("node"), text.alias("text"), F.octet_length(text).alias("size")).join(involved, "node", "left_semi"), "texts")
     links = stage(_similar(pairs, texts), "links")
     labels = components(links)
 
     large = shared.where(F.col("members") > SMALL_GROUP).select("band", "node", "bits", "more_bits")
-    while True:
-        members = stage(_apart(large, labels), "groups-apart")
-        if members.isEmpty():
-            break
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-        hubs = members.join(degrees, "node", "left").groupBy("band").agg(
-            F.max(F.struct(F.coalesce("count", F.lit(0)), -F.col("node"), "node", "bits", "more_bits", "label")).alias("hub")).select("band", "hub.*")
-        tried = stage(_alike(members, hubs, either=True).distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-        found = stage(_similar(tried, texts), "links")
-        pairs = pairs.unionAll(tried)
-        if found.isEmpty():
-            rest = _alike(members, members).distinct().join(pairs, ["a", "b"], "left_anti")
-            links = links.unionAll(stage(_similar(rest, texts), "links"))
-            labels = components(links)
-            break
-        links = links.unionAll(found)
-        labels = components(links)
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    members = stage(_apart(large, labels), "groups-apart")
+    hubs = members.join(degrees, "node", "left").groupBy("band").agg(
+        F.max(F.struct(F.coalesce("count", F.lit(0)), -F.col("node"), "node", "bits", "more_bits", "label")).alias("hub")).select("band", "hub.*")
+    tried = _alike(members, hubs, either=True).distinct().join(pairs, ["a", "b"], "left_anti")
+    links = stage(links.unionAll(_similar(tried, texts)), "links")
+    labels = components(links)
+    members = stage(_apart(large, labels), "groups-apart")
+    if not members.isEmpty():
+        labels = components(links.unionAll(_between_classes(members, texts)))
 
     classes = nodes.join(labels, "node", "left").select("digest", F.coalesce("label", "node").alias("class_id"))
     return sketch.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")

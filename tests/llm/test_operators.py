@@ -1,5 +1,6 @@
 """Training-data operators against brute force and round trips, on small rows built here."""
 
+import itertools
 import os
 import random
 from collections import Counter
@@ -52,6 +53,23 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert near_dedup.keep_first(docs).columns == docs.columns
 
 
+def test_large_groups_of_copies_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    rng, texts = random.Random(5), [prose(900, 120).split()]
+    for _ in range(119):  # copies of copies, which differ too much from the first text to be linked to it
+        words = list(rng.choice(texts[-12:]))
+        words[rng.randrange(120)] = words[rng.randrange(120)] = "changed" + str(rng.randrange(1000))
+        texts.append(words)
+    counts = [shingle_counts(" ".join(t)) for t in texts]
+    want = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if sum((counts[i] & counts[j]).values()) >= 0.8 * sum((counts[i] | counts[j]).values()):
+            low, high = sorted((want[i], want[j]))
+            want = [low if w == high else w for w in want]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == dict(enumerate(want))
+
+
 def test_signature_agreement_estimates_similarity():
     from riskloom.llm.text_arrays import Words
 
