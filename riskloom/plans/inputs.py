@@ -16,8 +16,8 @@ from riskloom.operators.joins import unique_borrowers, unique_loans
 from riskloom.operators.master import clean, joined_loans
 from riskloom.session import scratch_path
 from riskloom.sources import store
-from riskloom.sources.schemas import RAW_TABLES
-from riskloom.sources.tables import RawTables, load_raw_tables, table_path
+from riskloom.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from riskloom.sources.tables import RawTables, load_raw_tables, read_table, table_path
 
 _BUILT: dict[tuple, str] = {}
 
@@ -26,11 +26,11 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return load_raw_tables(spark, data_dir)
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+def _fingerprint(spark: SparkSession, data_dir: str, suffix: str = "") -> tuple:
     """Size and modification time of each raw table, on any Hadoop file system."""
     parts = []
     for name in RAW_TABLES:
-        path = table_path(data_dir, name)
+        path = table_path(data_dir, name + suffix)
         fs, p = store._fs(spark, path)
         status = fs.getFileStatus(p)
         parts.append((name, int(fs.getContentSummary(p).getLength()), int(status.getModificationTime())))
@@ -77,3 +77,20 @@ def loans_with_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
         return attach_borrowers(unique_loans(raw.loan_accounts), unique_borrowers(raw.borrowers))
 
     return _memo(spark, data_dir, "loans-with-borrowers", build)
+
+
+def later_snapshot(spark: SparkSession, data_dir: str) -> str:
+    """A folder with the raw tables as of the later extract, written once per application.
+
+    The later extract repeats three tables whole and delivers only new installments, which are added to the earlier ones.
+    """
+    paths = {name: table_path(data_dir, f"{name}_later") for name in RAW_TABLES}
+    later = {name: read_table(spark, path, RAW_SCHEMAS[name], name) for name, path in paths.items()}
+    later["installments"] = raw_tables(spark, data_dir).installments.unionByName(later["installments"])
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), "later", _fingerprint(spark, data_dir, "_later"), _fingerprint(spark, data_dir))
+    if key not in _BUILT:
+        folder = scratch_path(spark, "later-extract")
+        for name, df in later.items():
+            df.write.parquet(table_path(folder, name))
+        _BUILT[key] = folder
+    return _BUILT[key]

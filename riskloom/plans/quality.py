@@ -21,6 +21,7 @@ from riskloom.operators.quality import (
     validate,
 )
 from riskloom.operators.sampling import mask_shares
+from riskloom.operators.spellings import blank_outside, replaced_spellings, unify_spellings
 from riskloom.plans.inputs import raw_tables
 from riskloom.plans import sql_parts as _sql
 from riskloom.session import scratch_path
@@ -102,6 +103,22 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, LOAN_ACCOUNTS)
 
 
+def standardized_borrowers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unique borrowers with one spelling per category and without impossible ages and scores.
+
+    Names the changed columns of each borrower, and writes every replaced spelling with its row count.
+    """
+    path = os.path.join(out_dir or scratch_path(spark, "standardized-borrowers"), "replaced_spellings")
+    borrowers = raw_tables(spark, data_dir).borrowers
+    texts = ["gender", "state", "city_tier", "employment_type", "education"]
+    replaced_spellings(borrowers, texts).write.parquet(path)
+    unique = dedupe_first(borrowers, "customer_id").select("customer_id", *texts, "age", "credit_score")
+    out = unify_spellings(unique, texts, spark.read.parquet(path))
+    out = blank_outside(blank_outside(out, "age", 18, 100), "credit_score", 300, 900)
+    changed = F.concat_ws(",", *[F.when(F.col(f"_changed_{c}"), F.lit(c)) for c in [*texts, "age", "credit_score"]])
+    return out.select("customer_id", *texts, "age", "credit_score", changed.alias("changed_columns"))
+
+
 def _write_validated(checked: DataFrame, out_dir: str, clean_name: str, quarantine_name: str,
                      key: str) -> DataFrame:
     checked.where(F.col("failed_rules").isNull()).drop("failed_rules", "_repeated_key", "_known").write.parquet(
@@ -300,3 +317,19 @@ f AS (
   FROM loan_accounts l JOIN k ON l.loan_id = k.loan_id LEFT JOIN known kn ON l.customer_id = kn.customer_id)
 SELECT loan_id, array_to_string(rules, ',') AS failed_rules FROM f WHERE len(rules) > 0
 """
+
+_TEXTS = ["gender", "state", "city_tier", "employment_type", "education"]
+_KEY = r"lower(regexp_replace({c}, '[-\t\n\x0B\f\r \x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]', '', 'g'))"
+
+STANDARDIZED_BORROWERS_SQL = "WITH " + ",\n".join(
+    f"""{c}_names AS (SELECT key, CASE WHEN key <> '' THEN first(name ORDER BY n DESC, name) END AS name
+  FROM (SELECT {_KEY.format(c=c)} AS key, {c} AS name, count(*) AS n FROM borrowers WHERE {c} IS NOT NULL GROUP BY ALL) GROUP BY key)"""
+    for c in _TEXTS) + f""",
+b AS (SELECT * FROM ({DEDUPE_BORROWERS_SQL})),
+s AS (SELECT b.customer_id, {', '.join(f'{c}_names.name AS {c}, b.{c} AS old_{c}' for c in _TEXTS)},
+  CASE WHEN b.age BETWEEN 18 AND 100 THEN b.age END AS age, b.age AS old_age,
+  CASE WHEN b.credit_score BETWEEN 300 AND 900 THEN b.credit_score END AS credit_score, b.credit_score AS old_credit_score
+  FROM b {' '.join(f'LEFT JOIN {c}_names ON {c}_names.key = ' + _KEY.format(c='b.' + c) for c in _TEXTS)})
+SELECT customer_id, {', '.join(_TEXTS)}, age, credit_score, concat_ws(',', {', '.join(
+    f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in [*_TEXTS, 'age', 'credit_score'])}) AS changed_columns
+FROM s"""
