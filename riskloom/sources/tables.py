@@ -58,6 +58,10 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
                         for name, schema in RAW_SCHEMAS.items()})
 
 
+#: A file whose texts may hold line breaks is read by one task, so files are kept small.
+CSV_RECORDS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV files in a new folder.
 
@@ -71,6 +75,8 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("dateFormat", "yyyy-MM-dd")
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
+       .option("escape", '"')
+       .option("maxRecordsPerFile", CSV_RECORDS)
        .csv(path))
 
 
@@ -94,6 +100,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("dateFormat", "yyyy-MM-dd")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
+            .option("multiLine", True)
             .csv(path))
 
 
