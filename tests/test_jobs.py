@@ -203,14 +203,15 @@ def test_full_refresh_resumes_after_a_stop(spark, small_dir, monkeypatch):
         m.setattr(refresh.pf, "monthly_series", boom)
         with pytest.raises(RuntimeError):
             refresh.full_refresh(spark, small_dir, stopped)
-    assert os.path.exists(os.path.join(stopped, "master_dataset", "_COMMITTED"))
-    assert not os.path.exists(os.path.join(stopped, "fact_loans"))
+    partial = refresh.output_folder(spark, small_dir, stopped)
+    assert os.path.exists(os.path.join(partial, "master_dataset", "_COMMITTED"))
+    assert not os.path.exists(os.path.join(partial, "fact_loans"))
     resumed = refresh.full_refresh(spark, small_dir, stopped)
     fresh = refresh.full_refresh(spark, small_dir, clean)
     assert sorted(resumed.collect()) == sorted(fresh.collect())
     for name in ("master_dataset", "monthly_trends", "dim_date", "forecast_disbursement"):
-        a = spark.read.parquet(os.path.join(stopped, name))
-        b = spark.read.parquet(os.path.join(clean, name))
+        a = spark.read.parquet(os.path.join(partial, name))
+        b = spark.read.parquet(os.path.join(refresh.output_folder(spark, small_dir, clean), name))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     counts = {r[0]: r[1] for r in resumed.collect()}
     assert counts["model_comparison"] == 2 and counts["forecast_disbursement"] == 12
@@ -371,3 +372,14 @@ def test_full_refresh_resumes_after_a_stop_in_training(spark, small_dir, monkeyp
             full_refresh(spark, small_dir, out, trees=3, starts=1)
     counts = {r.table_name: r.row_count for r in full_refresh(spark, small_dir, out, trees=3, starts=1).collect()}
     assert counts["loan_risk_scores"] == counts["master_dataset"] and counts["model_comparison"] == 2
+
+
+def test_changed_inputs_get_outputs_of_their_own(spark, small_dir, tmp_path):
+    """Reruns find their outputs as long as no raw table changes."""
+    for name in ("borrowers", "loan_accounts", "installments", "account_summaries"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = refresh.output_folder(spark, str(tmp_path), "out")
+    assert before == refresh.output_folder(spark, str(tmp_path), "out")
+    loans = spark.read.parquet(f"{small_dir}/loan_accounts.parquet")
+    loans.limit(5).write.mode("append").parquet(str(tmp_path / "loan_accounts.parquet"))
+    assert refresh.output_folder(spark, str(tmp_path), "out") != before
