@@ -8,6 +8,8 @@ All steps are native column expressions over one row, so nothing is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ RULES = [
 INCLUDED = {"BSD-3-Clause": "BSD-2-Clause"}
 
 #: Every known sentence has one of these; other texts are passed over.
-KEYWORDS = "licen|permission|redistribut|warrant|public domain|copyright"
+KEYWORDS = r"licen|permission|redistribut|warrant|public\s+domain|copyright"
 
 #: Ends of sentences: closing marks before white space, with a line end as one of its own or not.
 BREAKS = {"lines": r"[.!?:]+\s+|\n", "wrapped": r"[.!?:]+\s+"}
@@ -102,14 +104,15 @@ def normalise(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _plain(sentence: str) -> str:
-    """A known sentence as ``normalise`` leaves it."""
-    return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
+def _plain(sentence: str, breaks: str) -> str:
+    """A known sentence as ``normalise`` leaves it; if texts are split within it, its longest piece."""
+    longest = max(re.split(breaks, sentence), key=len)
+    return " ".join("".join(c if c.isalnum() else " " for c in longest.lower()).split())
 
 
 def sentence_ids(text: Column, breaks: str) -> Column:
     """Identifiers of the known sentences of a text, in its order."""
-    known = F.create_map(*(F.lit(x) for name, s in SENTENCES.items() for x in (_plain(s), name)))
+    known = F.create_map(*(F.lit(x) for name, s in SENTENCES.items() for x in (_plain(s, breaks), name)))
     return F.filter(F.transform(F.split(text, breaks), lambda s: F.when(
         F.lower(s).rlike(KEYWORDS), F.try_element_at(known, normalise(s)))), lambda name: name.isNotNull())
 

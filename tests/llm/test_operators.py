@@ -166,6 +166,13 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: ["BSD-3-Clause"]}
 
 
+def test_every_licence_rule_recognises_its_own_sentences(spark):
+    texts = [" ".join(license_rules.SENTENCES[k] for k in rule) for _, rule in license_rules.RULES]
+    rows = [(i, wrapped) for i, text in enumerate(texts) for wrapped in (text, text.replace(" ", "\n"))]
+    for r in license_rules.recognise(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        assert r.licenses == [license_rules.RULES[r.doc_id][0]]
+
+
 def test_bad_path_templates_are_blocked(spark):
     pages = [(i, f"http://H.org/{'ads' if i % 2 else 'news'}/{i}") for i in range(200)] + [(900, None), (901, "no url"), (902, "https://a.net/es/1?x#y")]
     labels = [(i, 1 - i % 2) for i in range(0, 100)]
