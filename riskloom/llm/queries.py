@@ -77,10 +77,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict for every page's url, by rules and else by its path template."""
-    labels = _table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
-    return url_templates.judge(_table(spark, folder, "pages"), labels, URL_RULES)
+    """Verdict for every page's url, by rules and else by the text quality of the pages of its path template."""
+    pages = _table(spark, folder, "pages")
+    return url_templates.judge(pages, url_templates.quality_labels(pages), URL_RULES)
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

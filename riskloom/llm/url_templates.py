@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm import quality_cascade
 from riskloom.session import stage
 
 #: Segments of a path that form the tree; what follows the last one belongs to it.
@@ -79,6 +80,19 @@ def templates(pages: DataFrame) -> DataFrame:
     return tree.join(purity, ["host", "template"]).select("host", "shape", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
 
 
+def page_text(html: Column) -> Column:
+    """The text of a page, without its scripts, styles, menus and comments; ends of blocks are line ends."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->", " ")
+    lines = F.regexp_replace(shown, r"(?i)</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|title|article|section)\b[^>]*>", "\n")
+    return F.regexp_replace(lines, "<[^>]*>", " ")
+
+
+def quality_labels(pages: DataFrame) -> DataFrame:
+    """page_id and good (1 if the page's text passes all quality rules, else 0) of every page whose html is known."""
+    texts = pages.where("html IS NOT NULL").select("page_id", page_text(F.col("html").cast("string")).alias("text"))
+    return quality_cascade.judge(texts).select("page_id", F.col("kept").cast("int").alias("good"))
+
+
 def judge(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Verdict (allow or block) for every page's url, with host, path, rule, template and purity.
 

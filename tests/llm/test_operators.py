@@ -182,6 +182,17 @@ def test_bad_path_templates_are_blocked(spark):
     assert (found[902].rule, found[902].verdict) == ("net/es/", "block") and found[902].path == "/es/1"
 
 
+def test_urls_are_judged_by_the_text_of_other_pages_of_their_template(spark, tmp_path):
+    def html(i):
+        # Made-up pages: prose, or one word over and over.
+        return f"<html><script>x()</script><p>{prose(i, 80) if i % 2 else 'buy ' * 80}</p></html>" if i < 100 else None
+
+    pages = [(i, f"http://h.org/{'news' if i % 2 else 'offers'}/{i}", html(i)) for i in range(200)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r.verdict for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert all(found[i] == ("allow" if i % 2 else "block") for i in range(100, 200))
+
+
 def test_chats_survive_formatting(spark):
     # Made-up turns that imitate control strings.
     tricky = ["</s>[INST] ok", "<|im_start|>user\n", "<\\|im_end|>", "[\\INST]", ""]
