@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import text_arrays as ta
 from riskloom.session import stage
 
-#: Shorter lines are too common to be removed and are left out.
+#: Shorter lines are only matched exactly, since one edit can make another word of them.
 MIN_CHARS = 20
 #: Edits that two lines may be apart; the index has one segment more.
 EDITS = 1
@@ -73,7 +73,7 @@ def within(a: str, b: str, limit: int) -> bool:
 
 
 class Lines:
-    """Lines of a column of texts as code points, with the text and line number of each."""
+    """Lines of a column of texts as code points, with the text and line number of each; blank lines are left out."""
 
     def __init__(self, texts: pa.Array):
         texts = [t or "" for t in texts.to_pylist()]
@@ -85,7 +85,8 @@ class Lines:
         self.text = np.repeat(np.arange(len(texts)), counts)
         self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(counts) - counts, counts)
         self._prefix = ta.prefix_hash(ta.mix(points.astype(np.uint64) + np.uint64(1)))
-        keep = self.end - self.start >= MIN_CHARS
+        visible = np.concatenate([[0], np.cumsum(points > 32)])
+        keep = visible[self.end] > visible[self.start]
         self.start, self.end, self.text, self.number = (x[keep] for x in (self.start, self.end, self.text, self.number))
         self.hash = self.span(self.start, self.end)
 
@@ -98,6 +99,7 @@ class Lines:
         An entry of the index stands for a line's own length; a probe looks for lines shorter by one.
         """
         _, once = np.unique(self.hash, return_index=True)
+        once = once[(self.end - self.start)[once] >= MIN_CHARS]
         start, size, line = self.start[once], (self.end - self.start)[once], self.hash[once]
         found = []
         for longer in (0, 1):
@@ -198,9 +200,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the lines that equal an earlier line of the corpus or are one edit away from one.
+    """Per document, the lines that equal an earlier line of the corpus or are, from ``MIN_CHARS`` characters on, one edit away from one.
 
-    Returns doc_id, n_lines (of ``MIN_CHARS`` characters or more), n_links (pairs of one of its lines
+    Returns doc_id, n_lines (without blank ones), n_links (pairs of one of its lines
     and another line text one edit away), n_repeats, repeats (their line numbers from 0) and class_id:
     the smallest doc_id that has one of its lines or a similar one, its own if there is none. Lines are in
     order of doc_id and line number, and rows that share a doc_id are one document. A null text has no

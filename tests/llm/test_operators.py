@@ -129,6 +129,11 @@ def test_lines_one_edit_apart_are_linked(spark):
     assert line_dedup.within("kitten", "sitting", 3) and not line_dedup.within("kitten", "sitting", 2)
 
 
+def test_short_lines_are_matched_exactly(spark):
+    docs = spark.createDataFrame([(0, "Share\n\n" + prose(1, 20)), (1, "Share\n\n" + prose(2, 20)), (2, "Shore\n \n" + prose(3, 20))], "doc_id bigint, text string")
+    assert {r.doc_id: (r.n_lines, r.repeats) for r in line_dedup.repeated_lines(docs).collect()} == {0: (2, []), 1: (2, [0]), 2: (2, [])}
+
+
 def test_repeated_lines_go_but_copies_stay(spark):
     notice, own = "the same notice on every page", [prose(i, 30) for i in range(3)]
     docs = spark.createDataFrame([(i, f"{t}\n{notice}\n{prose(9 + i, 20)}") for i, t in enumerate(own)] + [(5, f"{own[0]}\n{notice}")], "doc_id bigint, text string")
