@@ -30,8 +30,8 @@ SMALL_GROUP = 24
 FILTER_BITS = 1 << 26
 #: Factor by which segments get finer.
 FINER = 4
-#: A document that repeats more than this share of its lines is a copy, not one with boilerplate.
-COPY_SHARE = 0.5
+#: A document with this share of its text (in characters of lines) from one earlier document is a copy of it.
+COPY_SHARE = 0.8
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -120,8 +120,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in ta.blocks(batches):
         lines = Lines(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
-            [_signed(lines.hash), batch.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number.astype(np.int32))],
-            names=["line", "doc_id", "number"])
+            [_signed(lines.hash), batch.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number.astype(np.int32)),
+             pa.array((lines.end - lines.start).astype(np.int32))],
+            names=["line", "doc_id", "number", "size"])
 
 
 def _keys(texts: DataFrame, segments: int) -> DataFrame:
@@ -199,6 +200,20 @@ def similar_lines(docs: DataFrame) -> DataFrame:
         _verify, "a bigint, b bigint")
 
 
+def _marked(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All lines by place, with the earliest place of an equal or similar line, and the links in both directions."""
+    occurrences = stage(docs.select("doc_id", "text").mapInArrow(_occurrences, "line bigint, doc_id bigint, number int, size int"), "line-places")
+    links = stage(similar_lines(docs), "line-links")
+    place = F.struct("doc_id", "number")
+    firsts = stage(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "first-lines")
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    similar = both.join(firsts.select(F.col("line").alias("b"), F.col("first").alias("other")), "b").groupBy(
+        F.col("a").alias("line")).agg(F.min("other").alias("other"), F.count("*").alias("links"))
+    known = stage(firsts.join(similar, "line", "left").where("copies > 1 OR links > 0").select(
+        "line", F.least("first", "other").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")), "repeated-lines")
+    return occurrences.join(known, "line", "left").withColumn("repeat", F.coalesce(place > F.col("earliest"), F.lit(False))), both
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document, the lines that equal an earlier line of the corpus or are, from ``MIN_CHARS`` characters on, one edit away from one.
 
@@ -208,16 +223,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     order of doc_id and line number, and rows that share a doc_id are one document. A null text has no
     lines, other columns are ignored, and an empty table gives no rows.
     """
-    occurrences = stage(docs.select("doc_id", "text").mapInArrow(_occurrences, "line bigint, doc_id bigint, number int"), "line-places")
-    links = stage(similar_lines(docs), "line-links")
-    place = F.struct("doc_id", "number")
-    firsts = stage(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "first-lines")
-    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    similar = both.join(firsts.select(F.col("line").alias("b"), F.col("first").alias("other")), "b").groupBy(
-        F.col("a").alias("line")).agg(F.min("other").alias("other"), F.count("*").alias("links"))
-    known = stage(firsts.join(similar, "line", "left").where("copies > 1 OR links > 0").select(
-        "line", F.least("first", "other").alias("earliest"), F.coalesce("links", F.lit(0)).alias("links")), "repeated-lines")
-    marked = occurrences.join(known, "line", "left").withColumn("repeat", F.coalesce(place > F.col("earliest"), F.lit(False)))
+    marked, _ = _marked(docs)
     per_document = marked.groupBy("doc_id").agg(
         F.count("*").alias("n_lines"), F.coalesce(F.sum("links"), F.lit(0)).alias("n_links"),
         F.count_if("repeat").alias("n_repeats"), F.collect_set(F.when(F.col("repeat"), F.col("number"))).alias("repeats"),
@@ -238,12 +244,33 @@ def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     return pd.Series([kept(t, n) for t, n in zip(texts, numbers)], dtype=object)
 
 
+def _copies(marked: DataFrame, links: DataFrame) -> DataFrame:
+    """doc_id of the documents that have ``COPY_SHARE`` of their text from one earlier document.
+
+    Each document is compared with two that had its lines first: the latest of them, which is the original if all
+    lines come from one document, and the one with the most of its text, in case some lines come from elsewhere.
+    """
+    source = F.col("earliest.doc_id").alias("source")
+    shares = marked.where("repeat AND earliest.doc_id < doc_id").groupBy("doc_id", source).agg(F.sum("size").alias("size"))
+    originals = shares.groupBy("doc_id").agg(F.array_distinct(F.array(F.max("source"), F.max(F.struct("size", "source"))["source"])).alias("sources"))
+    sought = stage(marked.where("repeat").join(originals, "doc_id").select(
+        "doc_id", F.explode("sources").alias("source"), "number", "size", "line"), "sought-lines")
+    alike = sought.join(links.select(F.col("a").alias("line"), "b"), "line").select("doc_id", "source", "number", "size", F.col("b").alias("line"))
+    there = marked.select(F.col("doc_id").alias("source"), "line")
+    common = sought.unionByName(alike).join(there, ["source", "line"], "left_semi").select("doc_id", "source", "number", "size").distinct()
+    common = common.groupBy("doc_id", "source").agg(F.sum("size").alias("common")).groupBy("doc_id").agg(F.max("common").alias("common"))
+    sizes = marked.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    return common.join(sizes, "doc_id").where(F.col("common") >= COPY_SHARE * F.col("size")).select("doc_id")
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without lines that repeat earlier ones; all rows and other columns stay.
 
-    A document that repeats more than ``COPY_SHARE`` of its lines is a copy as a whole and keeps
-    them, so that it can be compared with its original.
+    A document whose text as a whole comes from one earlier document is a copy and keeps its lines, so that it
+    can be compared with its original. Lines taken from several documents go, however many they are.
     """
-    repeats = stage(repeated_lines(docs).where((F.col("n_repeats") > 0) & (F.col("n_repeats") <= COPY_SHARE * F.col("n_lines")))
-                    .select("doc_id", F.col("repeats").alias("_repeats")), "dropped-lines")
+    marked, links = _marked(docs)
+    marked = stage(marked, "marked-lines")
+    repeats = marked.where("repeat").groupBy("doc_id").agg(F.collect_set("number").alias("_repeats"))
+    repeats = stage(repeats.join(_copies(marked, links), "doc_id", "left_anti"), "dropped-lines")
     return docs.join(repeats, "doc_id", "left").withColumn("text", F.pandas_udf(_without, "string")("text", "_repeats")).select(*docs.columns)

@@ -141,6 +141,14 @@ def test_repeated_lines_go_but_copies_stay(spark):
     assert notice in found[0] and notice not in found[1] and found[5] == f"{own[0]}\n{notice}"
 
 
+def test_only_copies_of_one_document_keep_repeated_lines(spark):
+    notices, own = ["first notice on every page", "second notice on every page"], [prose(i, 60) for i in range(4)]
+    texts = ["\n".join(lines) for lines in ([*notices, own[0]], [*notices, own[1]], [own[2]], [own[0], own[2]], [*notices, own[1]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: own[1], 2: own[2], 3: "", 4: texts[4]}
+
+
 def test_quality_counts_equal_a_plain_count(spark, docs, texts):
     import re
 
