@@ -108,19 +108,33 @@ PLAIN = byte_classes(SPACES)
 ALPHANUMERIC = byte_classes(SPACES, letters_only=True)
 
 
-def words(column: pa.Array, separators: np.ndarray = PLAIN) -> Words:
-    """Hash every word of every text."""
-    data, bounds = text_bytes(column)
+def word_places(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in the bytes of texts that lie end to end."""
     inside = ~separators[data]
     start, end = inside.copy(), inside.copy()
     first, last = bounds[:-1][np.diff(bounds) > 0], bounds[1:][np.diff(bounds) > 0] - 1
     start[1:] &= ~inside[:-1]
     end[:-1] &= ~inside[1:]
     start[first], end[last] = inside[first], inside[last]
-    starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
+    return np.flatnonzero(start), np.flatnonzero(end) + 1
+
+
+def words(column: pa.Array, separators: np.ndarray = PLAIN) -> Words:
+    """Hash every word of every text."""
+    data, bounds = text_bytes(column)
+    starts, ends = word_places(data, bounds, separators)
     return Words(span_hash(prefix_hash(_BYTE_VALUES[data]), starts, ends), np.searchsorted(starts, bounds))
 
 
+def word_texts(column: pa.Array, separators: np.ndarray = PLAIN) -> tuple[pa.Array, np.ndarray]:
+    """Every word of every text, and each text's bounds among them."""
+    data, bounds = text_bytes(column)
+    starts, ends = word_places(data, bounds, separators)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[~separators[data]]))
+    return found, np.searchsorted(starts, bounds)
+
+
 def shingles(found: Words, size: int = 5) -> Words:
     """Hash every run of ``size`` words; a shorter text that has words is one shingle."""
     counts = found.counts
