@@ -59,19 +59,22 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * down[start])
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about ``BLOCK_BYTES`` of text."""
+def pieces(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose ``sizes`` add up to ``limit`` at most; a single larger row is its own slice."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about ``limit`` bytes of text."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = batch.column(text).cast(pa.large_string()).fill_null("")
-        ends = np.cumsum(pc.binary_length(sizes).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        texts = batch.column(text).cast(pa.large_string()).fill_null("")
+        yield from pieces(batch, pc.binary_length(texts).to_numpy(zero_copy_only=False), limit)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

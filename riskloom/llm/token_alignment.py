@@ -20,6 +20,10 @@ from riskloom.llm import text_arrays as ta
 
 #: Bytes of text that one pair of pointers passes over; longer texts get several pairs.
 STRETCH = 1024
+#: Bytes of text that are aligned at once.
+BLOCK_BYTES = 1 << 20
+#: Links that are looked up at once; bounds a task's memory.
+LINKS = 1 << 18
 
 #: How the byte-level vocabulary parts a text before it joins bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,9 +67,9 @@ class ByteLevel:
             tokens[n] = token
         self.tokens = Tokens(tokens)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, with a space put before it."""
-        return [self._encoding.encode_ordinary(" " + t) if t else [] for t in texts]
+        return [np.array(self._encoding.encode_ordinary(" " + t) if t else [], np.int32) for t in texts]
 
 
 class Pieces:
@@ -79,8 +83,9 @@ class Pieces:
             bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in ((i, self._model.id_to_piece(i)) for i in range(self._model.get_piece_size()))])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text, with a space put before it."""
+        return [np.array(self._model.encode(t), np.int32) for t in texts]
 
 
 _LOADED: dict[str, ByteLevel | Pieces] = {}
@@ -116,23 +121,22 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, stretch: int = STRETCH)
     return np.sort(np.concatenate(found_a)), np.sort(np.concatenate(found_b))
 
 
-def _written(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Groups as text, ``a1,a2|b1;a3|b2,b3``, for texts that hold the groups between ``bounds``."""
+def _written(numbers: Tokens, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Groups as text, ``a1,a2|b1;a3|b2,b3``, for texts that hold the groups between ``bounds``.
+
+    ``numbers`` has every id as text, with one character behind it.
+    """
     groups = len(cuts_a)
     size_a, size_b = np.diff(cuts_a, prepend=-1), np.diff(cuts_b, prepend=-1)
     of_a, of_b = np.repeat(np.arange(groups), size_a), np.repeat(np.arange(groups), size_b)
     place_a = np.arange(len(a)) + (cuts_b + 1 - size_b)[of_a]
     place_b = np.arange(len(b)) + (cuts_a + 1)[of_b]
-    ids, mark = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids, mark = np.empty(len(a) + len(b), np.int32), np.full(len(a) + len(b), ord(","), np.uint8)
     ids[place_a], ids[place_b] = a, b
     mark[place_a[cuts_a]], mark[place_b[cuts_b]] = ord("|"), ord(";")
-    digits = np.searchsorted([10, 100, 1_000, 10_000, 100_000, 1_000_000], ids, side="right") + 1
-    ends = np.cumsum(digits + 1)
-    out = np.empty(ends[-1] if len(ends) else 0, np.uint8)
+    ends = np.cumsum(numbers.sizes[ids])
+    out = np.frombuffer(numbers.joined(ids), np.uint8).copy()
     out[ends - 1] = mark
-    for k in range(digits.max(initial=0)):  # from the last digit to the first
-        long = digits > k
-        out[ends[long] - 2 - k] = ids[long] // 10**k % 10 + ord("0")
     stops = np.append(0, ends)[np.append(0, place_b[cuts_b] + 1)[bounds]]
     data = out.tobytes()
     return pa.array([data[x: max(x, y - 1)].decode() for x, y in zip(stops[:-1].tolist(), stops[1:].tolist())], pa.string())
@@ -149,14 +153,15 @@ def align(docs: DataFrame, a: str, b: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.blocks(batches):
+        numbers = Tokens([b"%d," % i for i in range(max(len(load(path).tokens.sizes) for path in (a, b)))])
+        for batch in ta.blocks(batches, limit=BLOCK_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             want = [b" " + t.encode() if t else b"" for t in texts]
             ids, ends, counts = [], [], []
             right = np.array([bool(t) for t in texts])
             encoded = [(load(path).tokens, load(path).encode(texts)) for path in (a, b)]
             for tokens, found in encoded:
-                flat = np.fromiter((i for f in found for i in f), np.int64)
+                flat = np.concatenate(found)
                 sizes = np.array([len(f) for f in found], np.int64)
                 data, stops = tokens.joined(flat), np.append(0, np.cumsum(tokens.sizes[flat]))[np.append(0, np.cumsum(sizes))]
                 right &= [data[x:y] == w for x, y, w in zip(stops[:-1].tolist(), stops[1:].tolist(), want)]
@@ -169,9 +174,9 @@ def align(docs: DataFrame, a: str, b: str) -> DataFrame:
             cuts = common_ends(*ends)
             bounds = np.searchsorted(cuts[0], np.append(0, np.cumsum(counts[0])))
             offsets = pa.array(bounds.astype(np.int32))
-            linked = [pa.ListArray.from_arrays(offsets, pa.array(i[c].astype(np.int32))) for i, c in zip(ids, cuts)]
+            linked = [pa.ListArray.from_arrays(offsets, pa.array(i[c])) for i, c in zip(ids, cuts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, counts), pa.array(np.diff(bounds)), _written(*ids, *cuts, bounds), *linked],
+                [batch.column("doc_id"), *map(pa.array, counts), pa.array(np.diff(bounds)), _written(numbers, *ids, *cuts, bounds), *linked],
                 names=[c.split()[0] for c in ALIGNED.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(run, ALIGNED)
@@ -203,7 +208,8 @@ def agreement(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in ta.pieces(
+                whole, whole.column("linked_a").value_lengths().to_numpy(zero_copy_only=False), LINKS)):
             links = [batch.column(c) for c in ("linked_a", "linked_b")]
             left, right = (x.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for x in links)
             at = np.searchsorted(keys, left << 32 | right)

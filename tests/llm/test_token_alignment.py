@@ -42,13 +42,17 @@ def merged(a, b, text, size_a, size_b):
 
 
 def test_ids_equal_the_tokenizers():
+    import sentencepiece
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(queries.vocabulary(A))
     tokenizer.encode_special_tokens = True
-    texts = odd_texts(3000)
+    texts = [*odd_texts(3000), "", " ", "  ", " a ", "a  b   ", " \n "]
     found = token_alignment.load(queries.vocabulary(A)).encode(texts)
-    assert found == [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert [f.tolist() for f in found] == [e.ids if t else [] for t, e in zip(texts, tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False))]
+    pieces = sentencepiece.SentencePieceProcessor(model_file=queries.vocabulary(B))
+    found = token_alignment.load(queries.vocabulary(B)).encode(texts)
+    assert [f.tolist() for f in found] == pieces.encode(texts)
 
 
 def test_alignment_equals_a_plain_merge(spark, texts):
@@ -59,7 +63,7 @@ def test_alignment_equals_a_plain_merge(spark, texts):
     for i, text in enumerate(texts):
         groups = []
         if text and "▁" not in text:
-            a, b = (t.encode([text])[0] for t in tokenizers)
+            a, b = (t.encode([text])[0].tolist() for t in tokenizers)
             groups = merged(a, b, text, *(t.tokens.sizes for t in tokenizers))
         want[i] = groups
         counts.update((g[0][-1], g[1][-1]) for g in groups)
