@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from riskloom.session import stage
 
 SPACE = r"[\x20\x09-\x0D]+"
 #: Documents whose rules are timed to find the cascade's order.
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 500
 
 
 def word_list(text: Column) -> Column:
@@ -84,9 +85,15 @@ def rules() -> dict[str, Column]:
     }
 
 
+def first_texts(docs: DataFrame, rows: int) -> DataFrame:
+    """Some texts, read from as few partitions as hold ``rows`` of them."""
+    texts = pa.table({"text": pa.array([r.text for r in docs.select("text").take(rows)], pa.string())})
+    return docs.sparkSession.createDataFrame(texts)
+
+
 def cascade_order(docs: DataFrame, conditions: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejected documents per second on a sample, the most first; ties by name."""
-    sample = stage(measures(stage(docs.limit(sample_rows), "sample")), "rule-sample")
+    sample = stage(measures(first_texts(docs, sample_rows)), "rule-sample")
     gains = {}
     for name, rejects in conditions.items():
         began = time.perf_counter()
@@ -111,5 +118,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with their own columns."""
-    return judge(docs).where("kept").select(*docs.columns)
+    """The documents that no rule rejects, with their own columns, whatever their names.
+
+    Nulls, repeated rows and empty tables are treated as by ``judge``.
+    """
+    return judge(docs.select(F.struct("*").alias("_row"), "text")).where("kept").select("_row.*")

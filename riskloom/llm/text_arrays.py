@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one step turns into arrays; a single longer text is its own step.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -33,16 +33,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = (np.full(size, base, dtype=np.uint64) for base in (_BASE, _INVERSE))
     up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    return np.cumprod(up, dtype=np.uint64, out=up), np.cumprod(down, dtype=np.uint64, out=down)
 
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least ``length`` powers of the base and of its inverse."""
-    return _powers(max(1 << 16, 1 << int(length).bit_length()))
+    """At least ``length`` powers of the base and of its inverse. One table serves all blocks of common size."""
+    return _powers(max(BLOCK_BYTES + 1, 1 << int(length).bit_length() if length > BLOCK_BYTES + 1 else 0))
 
 
 def prefix_hash(values: np.ndarray) -> np.ndarray:
