@@ -177,9 +177,10 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     segments, longest = EDITS + 1, None
     while longest != 0:
         keys = stage(_keys(crowded, segments), "segments")
-        groups = keys.repartition("key").distinct().groupBy("key").agg(
+        # Few segments are shared. Written first, their number is known, and all others needn't be shuffled a second time.
+        groups = stage(keys.repartition("key").distinct().groupBy("key").agg(
             F.min("line").alias("low"), F.max("line").alias("high"), F.count("*").alias("members"),
-            F.min("probes").alias("only_probes")).where("low < high AND NOT only_probes").select("key", "members")
+            F.min("probes").alias("only_probes")).where("low < high AND NOT only_probes").select("key", "members"), "segment-groups")
         shared = stage(keys.join(groups, "key").distinct(), "shared-segments")
         if contents is None:
             contents = stage(_contents(docs, shared.select("line").distinct()), "lines")
