@@ -40,6 +40,19 @@ SENTENCES = {
     "gpl2-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                   "General Public License as published by the Free Software Foundation; either version 2 of the License, "
                   "or (at your option) any later version.",
+    "gpl2-only-grant": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                       "General Public License version 2 as published by the Free Software Foundation.",
+    "gpl2-only-terms": "This program is free software; you can redistribute it and/or modify it under the terms of version 2 "
+                       "of the GNU General Public License as published by the Free Software Foundation.",
+    "lgpl21-grant": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                    "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                    "License, or (at your option) any later version.",
+    "lgpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                   "License, or (at your option) any later version.",
+    "agpl3-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                   "License, or (at your option) any later version.",
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
                 "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -50,9 +63,21 @@ SENTENCES = {
                   "the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                    "promote products derived from this software without specific prior written permission.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "epl2-grant": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                  "License 2.0 which is available at",
+    "epl2-v-grant": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                    "License v2.0 which accompanies this distribution",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                  "and to alter it and redistribute it freely, subject to the following restrictions:",
+    "bsl-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                 "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                 "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+                 "permit third-parties to whom the Software is furnished to do so, all subject to the following:",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
     "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
     "cc-by-name": "Licensed under CC BY 4.0.",
@@ -75,10 +100,20 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-name"]),
     ("GPL-3.0-or-later", ["gpl-grant", "gpl-hope"]),
     ("GPL-2.0-or-later", ["gpl2-grant", "gpl-hope"]),
+    ("GPL-2.0-only", ["gpl2-only-grant"]),
+    ("GPL-2.0-only", ["gpl2-only-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl21-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]),
+    ("AGPL-3.0-or-later", ["agpl3-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-author"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant"]),
     ("MPL-2.0", ["mpl-grant"]),
+    ("EPL-2.0", ["epl2-grant"]),
+    ("EPL-2.0", ["epl2-v-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["bsl-grant"]),
     ("Unlicense", ["unlicense-grant"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
@@ -92,6 +127,10 @@ RULES = [
 #: A licence that a fuller match of another one includes.
 INCLUDED = {"BSD-3-Clause": "BSD-2-Clause"}
 
+#: Parts of normalised sentences that name the program, its holder or an address, which differ from text to text.
+VARIABLE = (r"^.{1,200}? (?=is free software|is distributed in the hope)|^(?:\d+ )?neither the names? of .{1,200}? (?=nor the names? of)|"
+            r"(?<=which is available at) .*$|(?<=which accompanies this distribution) .*$")
+
 #: Every known sentence has one of these; other texts are passed over.
 KEYWORDS = r"licen|permission|redistribut|warrant|public\s+domain|copyright"
 
@@ -100,14 +139,14 @@ BREAKS = {"lines": r"[.!?:]+\s+|\n", "wrapped": r"[.!?:]+\s+"}
 
 
 def normalise(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with every run of other characters than letters and digits as one space, without variable parts."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), VARIABLE, "")
 
 
 def _plain(sentence: str, breaks: str) -> str:
     """A known sentence as ``normalise`` leaves it; if texts are split within it, its longest piece."""
     longest = max(re.split(breaks, sentence), key=len)
-    return " ".join("".join(c if c.isalnum() else " " for c in longest.lower()).split())
+    return re.sub(VARIABLE, "", " ".join("".join(c if c.isalnum() else " " for c in longest.lower()).split()))
 
 
 def sentence_ids(text: Column, breaks: str) -> Column:
@@ -124,13 +163,15 @@ def _matches(ids: Column) -> Column:
         return F.array_compact(F.array(*(
             F.when(line.rlike(" " + " (?:.* )?".join(rule) + " "), F.lit(name)) for name, rule in RULES)))
 
-    def fullest(found: Column) -> Column:
-        for fuller, part in INCLUDED.items():
-            found = F.when(F.array_contains(found, fuller), F.array_remove(found, part)).otherwise(found)
-        return found
-
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
-    return F.when(F.size(ids) > 0, bind(bind(line, by_rule), fullest)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(ids) > 0, bind(line, by_rule)).otherwise(F.array().cast("array<string>"))
+
+
+def _fullest(found: Column) -> Column:
+    """The licences without those that a fuller match includes."""
+    for fuller, part in INCLUDED.items():
+        found = F.when(F.array_contains(found, fuller), F.array_remove(found, part)).otherwise(found)
+    return found
 
 
 def recognise(docs: DataFrame) -> DataFrame:
@@ -146,5 +187,5 @@ def recognise(docs: DataFrame) -> DataFrame:
     ids = F.array(*(F.when(hinted, sentence_ids(text, breaks)).otherwise(none) for breaks in BREAKS.values()))
     found = bind(ids, lambda x: F.struct(
         F.when(F.size(x[1]) > F.size(x[0]), x[1]).otherwise(x[0]).alias("sentences"),
-        F.array_sort(F.array_union(_matches(x[0]), _matches(x[1]))).alias("licenses")))
+        bind(F.array_sort(F.array_union(_matches(x[0]), _matches(x[1]))), _fullest).alias("licenses")))
     return docs.withColumn("licenses", found).withColumns({c: F.col("licenses")[c] for c in ("sentences", "licenses")})

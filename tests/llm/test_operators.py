@@ -179,6 +179,27 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: ["BSD-3-Clause"]}
 
 
+def test_licences_are_found_whoever_holds_them(spark):
+    # Notices with made-up holders and programs.
+    bsd = " ".join(license_rules.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    rest = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    gpl = ("is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    texts = {
+        f"{bsd}\n\n3. Neither the name of Example Corp. nor the names of its\n   contributors {rest}": ["BSD-3-Clause"],
+        f"{bsd} * Neither the name of the University nor the names of its contributors {rest}": ["BSD-3-Clause"],
+        f"{bsd} Neither the name of Example Corp. is mentioned.": ["BSD-2-Clause"],
+        "Frobnicate 2 " + gpl.format("Lesser General Public License", "2.1"): ["LGPL-2.1-or-later"],
+        "Frobnicate " + gpl.format("Affero General Public License", "3"): ["AGPL-3.0-or-later"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://example.org/epl-2.0/\n\nMore text": ["EPL-2.0"],
+        "The name of Example Corp. " + rest: [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in license_rules.recognise(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_every_licence_rule_recognises_its_own_sentences(spark):
     texts = [" ".join(license_rules.SENTENCES[k] for k in rule) for _, rule in license_rules.RULES]
     rows = [(i, wrapped) for i, text in enumerate(texts) for wrapped in (text, text.replace(" ", "\n"))]
