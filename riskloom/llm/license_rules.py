@@ -128,7 +128,8 @@ RULES = [
 INCLUDED = {"BSD-3-Clause": "BSD-2-Clause"}
 
 #: Parts of normalised sentences that name the program, its holder or an address, which differ from text to text.
-VARIABLE = (r"^.{1,200}? (?=is free software|is distributed in the hope)|^(?:\d+ )?neither the names? of .{1,200}? (?=nor the names? of)|"
+VARIABLE = (r"^.{1,200}? is free software (?=you can redistribute)|^.{1,200}? (?=is distributed in the hope)|"
+            r"^(?:\d+ )?neither the names? of .{1,200}? (?=nor the names? of)|"
             r"(?<=which is available at) .*$|(?<=which accompanies this distribution) .*$")
 
 #: Every known sentence has one of these; other texts are passed over.
