@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +94,38 @@ def publish(df: DataFrame | None, path: str, staging_root: str, spark: SparkSess
     return spark.read.parquet(path)
 
 
+def _extent(spark: SparkSession, path: str) -> dict[str, int]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {"files": 0, "bytes": 0}
+    found = fs.getContentSummary(p)
+    return {"files": int(found.getFileCount()), "bytes": int(found.getLength())}
+
+
+def save_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Save an output (a table, a model) at a lasting ``path``.
+
+    ``write`` fills a new folder in ``path``. The marker, written last, names that folder and how much it holds, so
+    a stopped attempt counts for nothing and can be repeated. A path that holds a complete output is an error.
+    """
+    if exists(spark, f"{path}/{COMMIT}"):
+        raise FileExistsError(f"{path} already holds a saved output")
+    name = f"content-{uuid.uuid4().hex[:12]}"
+    write(f"{path}/{name}")
+    write_text(spark, f"{path}/{COMMIT}", json.dumps({"content": name, **_extent(spark, f"{path}/{name}")}))
+
+
+def saved(spark: SparkSession, path: str) -> str:
+    """The folder with the output saved at ``path``. It is an error if it is missing, half-written or has lost files."""
+    if not exists(spark, f"{path}/{COMMIT}"):
+        raise FileNotFoundError(f"{path} holds no complete output")
+    found = json.loads(read_text(spark, f"{path}/{COMMIT}"))
+    folder = f"{path}/{found['content']}"
+    if _extent(spark, folder) != {k: found[k] for k in ("files", "bytes")}:
+        raise FileNotFoundError(f"{path} isn't complete any more: files are missing or changed")
+    return folder
+
+
 class VersionedTable:
     """A table replaced whole by numbered versions: ``<root>/v=<n>-<attempt>``.
 
