@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import text_arrays as ta
@@ -175,13 +175,12 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     """All pairs (a, b), a < b, of different lines (by hash) that are one edit apart."""
     crowded, contents, pairs = docs, None, None
     segments, longest = EDITS + 1, None
+    same = Window.partitionBy("key")
     while longest != 0:
-        keys = stage(_keys(crowded, segments), "segments")
-        # Few segments are shared. Written first, their number is known, and all others needn't be shuffled a second time.
-        groups = stage(keys.repartition("key").distinct().groupBy("key").agg(
-            F.min("line").alias("low"), F.max("line").alias("high"), F.count("*").alias("members"),
-            F.min("probes").alias("only_probes")).where("low < high AND NOT only_probes").select("key", "members"), "segment-groups")
-        shared = stage(keys.join(groups, "key").distinct(), "shared-segments")
+        keys = _keys(crowded, segments).repartition("key").distinct()
+        shared = stage(keys.select("*", F.count("*").over(same).alias("members"), *(
+            f("line").over(same).alias(n) for n, f in (("low", F.min), ("high", F.max))), F.min("probes").over(same).alias("only_probes")).where(
+            "low < high AND NOT only_probes").select("key", "line", "probes", "members"), "shared-segments")
         if contents is None:
             contents = stage(_contents(docs, shared.select("line").distinct()), "lines")
         last = longest is not None and segments >= longest  # only one place is left where lines of a group differ
