@@ -68,7 +68,7 @@ class Index:
         term, item = pairs // n, pairs % n
         found_in = np.bincount(term, minlength=len(terms))
         idf = np.log1p((n - found_in + 0.5) / (found_in + 0.5))
-        norm = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
+        norm = K1 * (1 - B + B * sizes / max(1.0, sizes.sum() / max(1, n)))
         score = idf[term] * counts * (K1 + 1) / (counts + norm[item])
         score /= np.bincount(item, score, minlength=n)[item]
         self.terms, self.postings = terms, []

@@ -264,6 +264,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id, with all its columns."""
-    repeats = stage(near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct(), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti")
+    """One row of each group of near duplicates, that with the smallest doc_id, with all its columns.
+
+    Rows are told apart by their place in the table. So of a row that was delivered twice one stays, and of two rows that
+    share a doc_id only one whose text is a copy goes. Null texts count as empty ones, a null doc_id comes last, and an
+    empty table gives no rows.
+    """
+    row = "_" * (1 + max(map(len, docs.columns)))  # longer than any other name
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    placed = stage(classes.join(numbered.select(row, "doc_id"), row), "classes")
+    firsts = placed.groupBy("class_id").agg(
+        F.count("*").alias("members"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias("first")).where("members > 1")
+    repeats = placed.join(firsts, "class_id").where(F.col(row) != F.col("first")).select(row)
+    return numbered.join(repeats, row, "left_anti").drop(row)

@@ -53,6 +53,15 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert near_dedup.keep_first(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_stays(spark):
+    copied, own = prose(20, 60), prose(21, 60)
+    rows = [(3, copied, "a"), (3, copied, "a"), (7, copied, "b"), (7, own, "c"), (8, None, "d"), (None, own + " more", "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, class_id string")
+    kept = near_dedup.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(3, copied, "a"), (7, own, "c"), (8, None, "d")]
+
+
 def test_large_groups_of_copies_keep_all_links(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 16)
     rng, texts = random.Random(5), [prose(900, 120).split()]
