@@ -32,6 +32,8 @@ TERM_WORDS = 2
 BLOCK = 16
 #: Characters of benchmark text that one index may hold; a larger benchmark is searched in several passes.
 INDEX_CHARS = 64 << 20
+#: Highest scores, one per block of items and term, that one index may hold (128 MB).
+INDEX_BOUNDS = 16 << 20
 
 MATCHES = "doc_id bigint, item_id bigint, first_word bigint, score double, question_overlap double, answer_overlap double"
 _NAMES = [c.split()[0] for c in MATCHES.split(", ")]
@@ -191,10 +193,15 @@ def question_and_answer(items: DataFrame) -> DataFrame:
 
 
 def indexes(items: DataFrame) -> Iterator[Index]:
-    """Indexes over all items, each of about ``INDEX_CHARS`` characters at most, so that one fits into a task."""
+    """Indexes over all items, each small enough for a task: of about ``INDEX_CHARS`` characters and ``INDEX_BOUNDS`` bounds at most.
+
+    Both the blocks and the terms of an index grow with its items, so the number of bounds falls with the square of the number of parts.
+    """
     items = items.select("item_id", "question", "answer")
-    size = F.length(F.concat_ws(" ", "question", "answer"))
-    parts = 1 + (items.agg(F.sum(size)).first()[0] or 0) // INDEX_CHARS
+    text = F.concat_ws(" ", "question", "answer")
+    count, chars, words = (n or 0 for n in items.agg(
+        F.count("*"), F.sum(F.length(text)), F.sum(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+")))).first())
+    parts = 1 + int(max(chars / INDEX_CHARS, (count / BLOCK * words / INDEX_BOUNDS) ** 0.5))
     for part in range(parts):
         yield Index(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow())
 

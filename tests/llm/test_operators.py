@@ -114,6 +114,15 @@ def test_benchmark_items_are_found_in_any_place(spark):
     assert decontaminate.drop_contaminated(docs, index).count() == 13
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    items = spark.createDataFrame([(i, prose(500 + i, 40), prose(700 + i, 8)) for i in range(60)], "item_id bigint, question string, answer string")
+    docs = items.select(F.col("item_id").alias("doc_id"), F.concat_ws(" ", "question", "answer").alias("text"))
+    monkeypatch.setattr(decontaminate, "INDEX_BOUNDS", 1000)
+    parts = list(decontaminate.indexes(items))
+    assert len(parts) > 2 and sum(len(p.ids) for p in parts) == 60 and max(p.bounds.size for p in parts) < 2000
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, items).collect()} == {(i, i) for i in range(60)}
+
+
 def test_search_returns_all_items_above_the_threshold(spark):
     items = spark.createDataFrame([(i, prose(i % 7, 10 + i), prose(i, 5)) for i in range(60)], "item_id bigint, question string, answer string")
     (index,) = decontaminate.indexes(items)
