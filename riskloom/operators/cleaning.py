@@ -1,18 +1,18 @@
 """Exact and approximate quantiles, imputation and capping.
 
-Exact quantiles interpolate linearly between order statistics (the value at
-position ``p * (n - 1)``).  Values are first counted per distinct value, a
-map-side combined shuffle, and the quantile aggregate then weighs each
-distinct value by its count, so its buffer holds distinct values rather than
-rows.  For columns with very many distinct values the approximate variants use
-``percentile_approx`` with a bounded relative rank error.
+Exact quantiles interpolate linearly between order statistics (the value at position ``p * (n - 1)``). Values are
+counted per distinct value and then per narrow range of values. The counts of the ranges tell which of them hold
+the wanted positions, and only the values of those are sorted. So no task holds all distinct values of a group. The
+approximate variants use ``percentile_approx`` with a bounded relative rank error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import stage
@@ -20,18 +20,44 @@ from riskloom.session import stage
 CAPPED_COLUMNS = ["annual_income", "loan_amount", "dti_ratio", "avg_monthly_balance"]
 
 
+def _value_range(value: Column) -> Column:
+    """Number of the range that holds a value: it never falls as values grow. A range spans 1/40 percent of its values' size."""
+    size = F.floor(F.least(F.ln(F.abs(value)) + 745, F.lit(1500.0)) * 4096) + 1
+    return F.when(value == 0, 0).when(value < 0, -size).otherwise(size)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
                     out: str = "q") -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group (nulls ignored).
 
     Returns the group columns and an array column ``out`` with one value per
-    probability; groups without values are absent.
+    probability; groups without values are absent. Null is a group of its own.
     """
     by = list(by)
-    counted = (df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    return counted.groupBy(*by).agg(
-        F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_n")).alias(out))
+    counted = (df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", _value_range(F.col("_v"))))
+    positions = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
+    ends = [(F.floor(x), F.ceil(x)) for x in positions]
+
+    def held(position: Column, size: str) -> Column:
+        return (position >= F.col("_end") - F.col(size)) & (position < F.col("_end"))
+
+    group = Window.partitionBy(*by)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    ranges = counted.groupBy(*by, "_range").agg(F.sum("_n").alias("_size")).select(
+        "*", F.sum("_size").over(group.orderBy("_range").rowsBetween(*so_far)).alias("_end"), F.sum("_size").over(group).alias("_total"))
+    needed = ranges.where(reduce(or_, (held(x, "_size") for pair in ends for x in pair))).select(
+        *(F.col(c).alias(f"_by{i}") for i, c in enumerate(by)), F.col("_range").alias("_needed"),
+        (F.col("_end") - F.col("_size")).alias("_before"), "_total")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)), F.col("_range") == F.col("_needed"))
+    within = Window.partitionBy(*by, "_range").orderBy("_v").rowsBetween(*so_far)
+    values = counted.join(needed, same).withColumn("_end", F.col("_before") + F.sum("_n").over(within))
+    found = values.groupBy(*by, "_total").agg(*(
+        F.max(F.when(held(x, "_n"), F.col("_v"))).alias(f"_{side}{i}") for i, pair in enumerate(ends) for side, x in zip(("low", "high"), pair)))
+    return found.select(*by, F.array(*(
+        F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}")).otherwise(
+            (high - x) * F.col(f"_low{i}") + (x - low) * F.col(f"_high{i}"))
+        for i, (x, (low, high)) in enumerate(zip(positions, ends)))).alias(out))
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),

@@ -74,6 +74,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def switch(spark: SparkSession, new: str, current: str) -> None:
+    """Make the finished folder ``new`` the one at ``current``. What was there is kept beside it under a hidden name.
+
+    Both steps only rename. A job stopped between them leaves no current folder, and the next switch sets one.
+    """
+    parent, name = current.rsplit("/", 1)
+    if exists(spark, current) and not rename(spark, current, f"{parent}/_replaced-{name}-{uuid.uuid4().hex[:12]}"):
+        raise RuntimeError(f"could not set {current} aside")
+    if not rename(spark, new, current):
+        raise RuntimeError(f"could not move {new} to {current}")
+
+
 def publish(df: DataFrame | None, path: str, staging_root: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``df`` as the table at ``path`` all at once, or keep the table already published there.
 

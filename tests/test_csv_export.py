@@ -3,6 +3,7 @@
 import os
 
 from riskloom.plans.star import star_schema_csv
+from riskloom.sources.store import switch
 from riskloom.sources.tables import read_csv, write_csv
 from tests.conftest import data_root
 
@@ -19,4 +20,12 @@ def test_star_schema_export_is_complete(spark, tmp_path):
     rows = star_schema_csv(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path)).collect()
     assert [r.table_name for r in rows] == ["fact_loans", "dim_customers", "dim_date"]
     assert all(r.row_count == r.key_count > 0 and r.unmatched_rows == 0 for r in rows)
-    assert os.listdir(tmp_path) == ["export-000001"]
+    assert os.listdir(tmp_path) == ["current"]
+
+
+def test_a_new_export_replaces_the_old_one(spark, tmp_path):
+    for n in (3, 2):
+        write_csv(spark.range(n), str(tmp_path / "_new" / "table"))
+        switch(spark, str(tmp_path / "_new"), str(tmp_path / "current"))
+        assert read_csv(spark, str(tmp_path / "current" / "table"), spark.range(n).schema).count() == n
+    assert [name for name in os.listdir(tmp_path) if name[0] != "_"] == ["current"]

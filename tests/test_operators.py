@@ -19,7 +19,7 @@ from riskloom.functions.expressions import (
 from riskloom.operators import evaluation as ev
 from riskloom.operators import portfolio as pf
 from riskloom.operators import segmentation as seg
-from riskloom.operators.cleaning import apply_caps, group_median_fill, winsor_caps
+from riskloom.operators.cleaning import apply_caps, exact_quantiles, group_median_fill, winsor_caps
 from riskloom.operators.dedupe import count_duplicates, dedupe_first
 from riskloom.operators.features import tenure_years
 from riskloom.operators.repayment import repayment_summary
@@ -300,3 +300,15 @@ def test_keyed_forecast_nulls_for_sparse_keys(spark):
     assert list(sparse["ds"])[2] == dt.date(2023, 3, 1)
     assert len(dense) == 12 and dense["yhat"].notna().all()
     assert (dense["yhat_lower"] <= dense["yhat"]).all() and (dense["yhat"] <= dense["yhat_upper"]).all()
+
+
+def test_exact_quantiles_equal_the_percentile_of_all_values(spark):
+    odd = [None, 0.0, -0.0, -1.5, 1e-320, -1e300, float("inf"), 7.0, 7.0, 7.0]
+    rows = [(g, v) for g in (None, "a") for v in odd] + [("b", float(v * v % 997) / 8 - 40) for v in range(3000)] + [("c", None), ("d", 5.0)]
+    table = spark.createDataFrame(rows, "kind string, amount double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    want = table.where("amount IS NOT NULL").groupBy("kind").agg(F.percentile("amount", F.array(*map(F.lit, probs))).alias("q"))
+    assert dict(exact_quantiles(table, "amount", probs, ["kind"]).collect()) == dict(want.collect())
+    assert exact_quantiles(table.where("kind = 'b'"), "amount", [0.3]).collect() == table.where("kind = 'b'").agg(
+        F.array(F.percentile("amount", 0.3)).alias("q")).collect()
+    assert exact_quantiles(table.limit(0), "amount", [0.5]).count() == 0
