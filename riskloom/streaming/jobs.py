@@ -11,23 +11,26 @@ always see the last complete version.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import NumericType, StructType
 
 from riskloom.functions.expressions import risk_band, risk_tier
 from riskloom.operators.dedupe import nulls_last_struct
 from riskloom.operators.joins import attach_repayments, loan_book_join, unique_activity, unique_borrowers
 from riskloom.operators.master import apply_cleaning
-from riskloom.operators.portfolio import monthly_trends
 from riskloom.operators.repayment import finish_summary, repayment_partials, repayment_summary
 from riskloom.sources.schemas import INSTALLMENTS, LOAN_ACCOUNTS
-from riskloom.sources.store import VersionedTable, is_file
+from riskloom.sources.store import VersionedTable, is_file, publish
 
-#: Versions of the repayment counters after which all are merged into one.
+#: Versions of a table of counters after which all are merged into one.
 MERGE_EVERY = 32
 
 
@@ -62,8 +65,8 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         F.sum("late_count").alias("late_count"), F.max("late_max").alias("late_max"))
 
 
-def current_partials(table: VersionedTable, n: int | None = None) -> DataFrame | None:
-    """The repayment counters as of version ``n`` (the last by default); None before the first version.
+def current_partials(table: VersionedTable, n: int | None = None, merge: Callable[[DataFrame], DataFrame] = merge_partials) -> DataFrame | None:
+    """The counters as of version ``n`` (the last by default); None before the first version.
 
     Merges the counters of all versions back to the last one that holds everything.
     """
@@ -73,19 +76,20 @@ def current_partials(table: VersionedTable, n: int | None = None) -> DataFrame |
         paths.append(found[version])
         if not table.meta(version).get("part"):
             break
-    return merge_partials(table.spark.read.parquet(*paths)) if paths else None
+    return merge(table.spark.read.parquet(*paths)) if paths else None
 
 
-def add_partials(table: VersionedTable, new: DataFrame, n: int, meta: dict | None = None) -> None:
-    """Commit the repayment counters of new records as version ``n``.
+def add_partials(table: VersionedTable, new: DataFrame, n: int, meta: dict | None = None,
+                 merge: Callable[[DataFrame], DataFrame] = merge_partials) -> None:
+    """Commit the counters of new records as version ``n``.
 
     The version holds only these, so a small delivery writes little. Every
     ``MERGE_EVERY``-th version holds all counters merged, which bounds what a reader opens.
     """
     part = n % MERGE_EVERY != 0
-    old = None if part else current_partials(table, n - 1)
+    old = None if part else current_partials(table, n - 1, merge)
     if old is not None:
-        new = merge_partials(old.select(*new.columns).unionByName(new))
+        new = merge(old.select(*new.columns).unionByName(new))
     table.write(new, n, {**(meta or {}), "part": part})
 
 
@@ -139,19 +143,77 @@ def _expand_first(first: DataFrame) -> DataFrame:
     return first.select("loan_id", *[F.col(f"_first.v{i}").alias(c) for i, c in enumerate(others)])
 
 
-def _snapshot_stream(spark: SparkSession, source: str, out_dir: str, build, files_per_batch: int | None,
-                     available_now: bool) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(out_dir, "result"))
+def _order(row: str, columns: Sequence[tuple[str, bool]]) -> list[tuple]:
+    """Sort key of a row given as JSON: by each column's value, then NaN, then null. Columns are (name, whether a number)."""
+    values = json.loads(row)
+    key = []
+    for name, number in columns:
+        value = values.get(name)
+        if value is not None and number:
+            value = float(value)
+        key.append((2, 0) if value is None else (1, 0) if value != value else (0, value))
+    return key
+
+
+def first_row_changes(stream: DataFrame) -> DataFrame:
+    """What each micro-batch changes in the table of every loan's first row, as rows with a ``sign``.
+
+    A new loan gives its row with sign 1. A row that sorts before the one a loan had gives the old
+    row with sign -1 and itself with sign 1. All other rows, repeated ones too, give nothing. So sums over sign
+    times a value are sums over one row per loan, and a batch costs what it brings, not what came before.
+    """
+    others = StructType([f for f in LOAN_ACCOUNTS if f.name != "loan_id"])
+    columns = [(f.name, isinstance(f.dataType, NumericType)) for f in others]
+
+    def change(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.get[0] if state.exists else None
+        first = old
+        for piece in pieces:
+            for row in piece["row"].unique():
+                if first is None or row != first and _order(row, columns) < _order(first, columns):
+                    first = row
+        if first != old:
+            state.update((first,))
+            yield pd.DataFrame({"sign": [1], "row": [first]} if old is None else {"sign": [-1, 1], "row": [old, first]})
+
+    # One column of text for the whole row: a loan's state is small, and pandas doesn't turn missing numbers into NaN.
+    changes = stream.select("loan_id", F.to_json(F.struct(*others.names)).alias("row")).groupBy("loan_id").applyInPandasWithState(
+        change, "sign int, row string", "row string", "append", GroupStateTimeout.NoTimeout)
+    return changes.select("sign", F.from_json("row", others).alias("row")).select("sign", "row.*")
+
+
+def _signed_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Counters per ``key`` of signed loan rows; those of several batches add up."""
+    def total(value):
+        return F.coalesce(F.sum(F.col("sign") * value), F.lit(0))
+
+    return rows.groupBy(key).agg(
+        total(F.lit(1)).alias("loans"), total(F.col("loan_amount")).alias("amount"),
+        total(F.col("loan_amount").isNotNull().cast("int")).alias("amounts"), total(F.col("is_default")).alias("defaults"),
+        total(F.col("is_default").isNotNull().cast("int")).alias("flags"))
+
+
+def _added(key: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: counts.groupBy(key).agg(*(F.sum(c).alias(c) for c in ("loans", "amount", "amounts", "defaults", "flags")))
+
+
+def _counting_stream(spark: SparkSession, source: str, out_dir: str, key: str, keyed: Callable[[DataFrame], DataFrame],
+                     files_per_batch: int | None, available_now: bool) -> DataFrame:
+    """Keep counters per ``key`` of every loan's first row. Each batch commits those of the keys that it changes."""
+    table = VersionedTable(spark, os.path.join(out_dir, "changes"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not table.path(batch_id + 1):
-            table.write(build(_expand_first(batch)), batch_id + 1)
+            add_partials(table, _signed_counts(keyed(batch), key), batch_id + 1, merge=_added(key))
 
-    first = _first_loan_rows(read_stream(spark, source, LOAN_ACCOUNTS, files_per_batch))
-    writer = (first.writeStream.outputMode("complete").foreachBatch(write)
+    changes = first_row_changes(read_stream(spark, source, LOAN_ACCOUNTS, files_per_batch))
+    writer = (changes.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _run(writer, available_now)
-    return table.read()
+    counts = current_partials(table, merge=_added(key))
+    if counts is None:
+        counts = _signed_counts(keyed(spark.createDataFrame([], LOAN_ACCOUNTS).withColumn("sign", F.lit(1))), key)
+    return counts.where("loans > 0")
 
 
 def origination_trends_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
@@ -159,24 +221,34 @@ def origination_trends_stream(spark: SparkSession, source: str, out_dir: str, fi
     """Monthly origination counts, amounts and default rate as loan records stream in.
 
     The state store keeps each loan's first row, so a re-delivered or
-    refreshed record replaces nothing it should not and counts once.
+    refreshed record replaces nothing it should not and counts once. A batch
+    writes only the months in which it changes something.
     """
-    return _snapshot_stream(spark, source, out_dir, monthly_trends, files_per_batch, available_now)
+    month = "origination_month"
+    counts = _counting_stream(spark, source, out_dir, month, lambda loans: loans.withColumn(
+        month, F.date_format("origination_date", "yyyy-MM")), files_per_batch, available_now)
+    return counts.select(month, F.col("loans").alias("loans_originated"), F.when(F.col("amounts") > 0, F.col("amount")).alias("total_disbursed"),
+                         F.try_divide("defaults", "flags").alias("default_rate"))
 
 
 def default_rate_by_band_stream(spark: SparkSession, source: str, borrowers: DataFrame, out_dir: str,
                                 files_per_batch: int | None = None, available_now: bool = True) -> DataFrame:
-    """Default rate per credit risk band (stored score) as loans stream in, matched to static borrowers."""
-    banded = unique_borrowers(borrowers).select("customer_id", risk_band(F.col("credit_score")).alias("risk_band"))
+    """Default rate per credit risk band (stored score) as loans stream in, matched to static borrowers.
+
+    The bands of all borrowers are saved beside the result when the stream first starts and hold for its whole
+    life, so a loan leaves the band that it was counted in.
+    """
+    banded = unique_borrowers(borrowers).select("customer_id", risk_band(F.col("credit_score")).alias("risk_band")).where("risk_band IS NOT NULL")
+    banded = publish(banded, os.path.join(out_dir, "borrower-bands"), os.path.join(out_dir, "_unfinished"))
+    counts = _counting_stream(spark, source, out_dir, "risk_band", lambda loans: loans.join(banded, "customer_id"), files_per_batch, available_now)
+    return counts.select("risk_band", "loans", "defaults", (F.col("defaults") / F.col("loans")).alias("default_rate"))
 
-    def build(loans: DataFrame) -> DataFrame:
-        return (loans.join(banded, "customer_id", "inner").where(F.col("risk_band").isNotNull())
-                .groupBy("risk_band")
-                .agg(F.count(F.lit(1)).cast("long").alias("loans"),
-                     F.coalesce(F.sum("is_default"), F.lit(0)).cast("long").alias("defaults"))
-                .select("risk_band", "loans", "defaults", (F.col("defaults") / F.col("loans")).alias("default_rate")))
 
-    return _snapshot_stream(spark, source, out_dir, build, files_per_batch, available_now)
+def _latest_scores(scores: DataFrame) -> DataFrame:
+    """The score of each loan from the last batch that scored it."""
+    others = [c for c in scores.columns if c not in ("loan_id", "batch")]
+    latest = scores.groupBy("loan_id").agg(F.max_by(F.struct(*others), "batch").alias("_last"), F.max("batch").alias("batch"))
+    return latest.select("loan_id", *(F.col(f"_last.{c}").alias(c) for c in others), "batch")
 
 
 def loan_scoring_stream(spark: SparkSession, source: str, borrowers: DataFrame, activity: DataFrame,
@@ -184,31 +256,28 @@ def loan_scoring_stream(spark: SparkSession, source: str, borrowers: DataFrame,
                         files_per_batch: int | None = None, available_now: bool = True) -> DataFrame:
     """Score each streamed loan once with a saved model and its saved cleaning statistics.
 
-    Loans whose first row changed in a micro-batch are joined to the static
-    borrower, activity and repayment tables, cleaned with the saved fill
-    values and caps, scored, and merged into the scores by loan_id.
+    The loans of a micro-batch are joined to the static borrower, activity and repayment
+    tables, cleaned with the saved fill values and caps, and scored with the first row they have so far. A batch
+    writes only its own scores; a loan's last one counts. The static tables are reduced to one row per key
+    when the stream first starts, and saved beside the scores for all later batches and restarts.
     """
     table = VersionedTable(spark, os.path.join(out_dir, "scores"))
-    b = unique_borrowers(borrowers)
-    a = unique_activity(activity)
-    summary = repayment_summary(installments)
+    static = {"borrowers": unique_borrowers(borrowers), "activity": unique_activity(activity), "repayment": repayment_summary(installments)}
+    b, a, summary = (publish(df, os.path.join(out_dir, name), os.path.join(out_dir, "_unfinished")) for name, df in static.items())
 
     def score(batch: DataFrame, batch_id: int) -> None:
         if table.path(batch_id + 1):
             return
-        loans = _expand_first(batch)
-        joined = attach_repayments(loan_book_join(loans, b, a), summary)
-        features = apply_cleaning(joined, cleaning)
-        scored = model.transform(features).select(
+        joined = attach_repayments(loan_book_join(_expand_first(batch), b, a), summary)
+        scored = model.transform(apply_cleaning(joined, cleaning)).select(
             "loan_id", "customer_id", "is_default",
             vector_to_array(F.col("probability"))[1].alias("default_probability"))
-        scored = scored.select("*", risk_tier(F.col("default_probability")).alias("predicted_risk_tier"))
-        old = table.read(batch_id) if batch_id > 0 else None
-        merged = scored if old is None else old.join(scored.select("loan_id"), "loan_id", "left_anti").unionByName(scored)
-        table.write(merged, batch_id + 1)
+        scored = scored.select("*", risk_tier(F.col("default_probability")).alias("predicted_risk_tier"), F.lit(batch_id).alias("batch"))
+        add_partials(table, scored, batch_id + 1, merge=_latest_scores)
 
     first = _first_loan_rows(read_stream(spark, source, LOAN_ACCOUNTS, files_per_batch))
     writer = (first.writeStream.outputMode("update").foreachBatch(score)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _run(writer, available_now)
-    return table.read()
+    scores = current_partials(table, merge=_latest_scores)
+    return None if scores is None else scores.drop("batch")

@@ -289,6 +289,40 @@ def test_streaming_trends_keep_each_loans_first_row_across_batches(spark):
     assert final["2024-01"]["default_rate"] == 0.5 and final["2024-02"]["loans_originated"] == 1
 
 
+def _loan_batches():
+    """Made-up loans: the third batch brings L1 a row that sorts first, of another month, customer and amount."""
+    import datetime as dt
+    jan, feb, mar = dt.date(2024, 1, 5), dt.date(2024, 2, 5), dt.date(2024, 3, 5)
+    return [
+        [("L1", "C1", 100.0, 10.0, 12, 9.0, "Auto", feb, 0.1, "Active", 1), ("L2", "C2", 50.0, 10.0, 12, 5.0, None, mar, 0.2, "Active", 0),
+         ("L4", "C2", None, 10.0, 12, 5.0, None, mar, 0.2, "Active", None)],
+        [("L3", "C9", 70.0, 10.0, 12, 7.0, "Auto", mar, 0.3, "Active", 1), ("L2", "C2", 50.0, 10.0, 12, 5.0, None, mar, 0.2, "Active", 0)],
+        [("L1", "C0", 80.0, 10.0, 12, 9.0, "Auto", jan, 0.1, "Active", 0)],
+        [("L1", "C1", None, 10.0, 12, 9.0, "Auto", feb, 0.1, "Active", 1), (None, "C1", float("nan"), None, None, None, None, None, None, None, None)],
+    ]
+
+
+def test_a_loan_moves_to_another_month_and_band_when_its_first_row_changes(spark, tmp_path):
+    from riskloom.operators.dedupe import dedupe_first
+    from riskloom.sources.schemas import BORROWERS
+    people = spark.createDataFrame([(c, *[None] * 7, score, *[None] * 4) for c, score in (("C0", 550.0), ("C1", 650.0), ("C2", 720.0))], BORROWERS)
+    src, trends, bands = (str(tmp_path / n) for n in ("src", "trends", "bands"))
+    seen = []
+    for i, rows in enumerate(_loan_batches()):
+        seen += rows
+        spark.createDataFrame(rows, LOAN_ACCOUNTS).coalesce(1).write.parquet(f"{src}/b{i}")
+        # every call restarts the stream
+        got = jobs.origination_trends_stream(spark, src + "/*", trends)
+        once = dedupe_first(spark.createDataFrame(seen, LOAN_ACCOUNTS), "loan_id")
+        from riskloom.operators.portfolio import monthly_trends
+        assert sorted(map(str, got.collect())) == sorted(map(str, monthly_trends(once).collect()))
+        got = {r.risk_band: (r.loans, r.defaults) for r in jobs.default_rate_by_band_stream(spark, src + "/*", people, bands).collect()}
+        assert got == [{"Moderate Risk": (1, 1), "Low Risk": (2, 0)}, {"Moderate Risk": (1, 1), "Low Risk": (2, 0)},
+                       {"High Risk": (1, 0), "Low Risk": (2, 0)}, {"High Risk": (1, 0), "Low Risk": (2, 0), "Moderate Risk": (1, 0)}][i]
+    third = VersionedTable(spark, f"{trends}/changes").read(3)
+    assert {r.origination_month: r.loans for r in third.collect()} == {"2024-01": 1, "2024-02": -1}
+
+
 def _rank_bounds(values, target_pos, tol):
     """The values whose 0-based ascending positions lie within ``tol`` of ``target_pos``."""
     vs = sorted(values)
