@@ -83,7 +83,8 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 2
     only ids, sources and sizes are shuffled, in ranges that also part a source with most of the rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id").alias("draw"))
+    # Written first, since a sort by range reads its input twice.
+    rows = stage(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id").alias("draw")), "document-sizes")
     placed = running_total(rows, [F.col("source").asc_nulls_last(), F.col("draw"), F.col("doc_id"), F.col("size")], "size")
     sources = placed.groupBy("source").agg(F.sum("size").alias("size"), F.min("before").alias("first"))
     known = weights.select(F.col("source").alias("name"), F.col("weight").cast("double").alias("weight"))
