@@ -84,6 +84,11 @@ def preprocessing_stages(train: DataFrame, numeric: Sequence[str] = NUMERIC_PRED
     return [scaler, indexer, encoder, assembler]
 
 
+def fit_preprocessing(train: DataFrame) -> PipelineModel:
+    """Scaling and one-hot encoding learned from ``train``, without a classifier."""
+    return Pipeline(stages=preprocessing_stages(train)).fit(train)
+
+
 def _logistic(total_weight: float, max_iter: int = 1000, tol: float = 1e-6) -> LogisticRegression:
     """Class-weighted logistic regression with an L2 penalty of half the squared coefficients (C = 1).
 
@@ -121,7 +126,7 @@ def fit_default_models(train: DataFrame, label: str = "is_default", trees: int =
     from concurrent.futures import ThreadPoolExecutor
 
     labelled = train.withColumn("_label", F.col(label).cast("double"))
-    prep = Pipeline(stages=preprocessing_stages(labelled)).fit(labelled)
+    prep = fit_preprocessing(labelled)
     feats = prep.transform(labelled).select("features", "_label", "weight").cache()
     try:
         total_weight = feats.agg(F.sum("weight")).first()[0]
@@ -160,12 +165,11 @@ def feature_names(model: PipelineModel, numeric: Sequence[str] = NUMERIC_PREDICT
     return names
 
 
-def feature_matrix(df: DataFrame, model: PipelineModel, key: str = "loan_id",
+def feature_matrix(df: DataFrame, prep: PipelineModel, key: str = "loan_id",
                    numeric: Sequence[str] = NUMERIC_PREDICTORS,
                    categorical: Sequence[str] = CATEGORICAL_PREDICTORS) -> DataFrame:
-    """Model inputs in long form: one row per loan and feature (index, name, value)."""
-    names = feature_names(model, numeric, categorical)
-    prep = PipelineModel(stages=model.stages[:-1])
+    """Model inputs, as fitted preprocessing makes them, in long form: one row per loan and feature (index, name, value)."""
+    names = feature_names(prep, numeric, categorical)
     feats = prep.transform(df).select(key, vector_to_array("features").alias("_v"))
     name_arr = F.array(*[F.lit(n) for n in names])
     return feats.select(key, F.posexplode("_v").alias("feature_index", "value")).select(

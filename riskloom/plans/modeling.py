@@ -144,9 +144,8 @@ def trained(spark: SparkSession, data_dir: str) -> TrainedModels:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized numeric predictors and one-hot indicators per loan, long form."""
-    t = trained(spark, data_dir)
-    return mdl.feature_matrix(t.splits, t.model())
+    """Standardized numeric predictors and one-hot indicators per loan, long form. No model is trained for it."""
+    return mdl.feature_matrix(split_master(spark, data_dir), mdl.fit_preprocessing(_training(spark, data_dir)))
 
 
 def logistic_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,10 @@ def test_feature_matrix_shape(spark, small_dir, trained_small):
     n_loans = master_table(spark, small_dir).count()
     assert fm.count() == n_loans * (16 + vocab)
     assert fm.where((F.col("feature_index") >= 16) & ~F.col("value").isin(0.0, 1.0)).count() == 0
+    # the saved model sees the same features, though the matrix is made without it
+    model = trained_small.model()
+    seen = modeling.mdl.feature_matrix(trained_small.splits, modeling.PipelineModel(stages=model.stages[:-1]))
+    assert fm.exceptAll(seen).count() == 0
 
 
 def test_kmeans_segments_are_stable(spark, small_dir):
