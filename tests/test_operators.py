@@ -312,3 +312,9 @@ def test_exact_quantiles_equal_the_percentile_of_all_values(spark):
     assert exact_quantiles(table.where("kind = 'b'"), "amount", [0.3]).collect() == table.where("kind = 'b'").agg(
         F.array(F.percentile("amount", 0.3)).alias("q")).collect()
     assert exact_quantiles(table.limit(0), "amount", [0.5]).count() == 0
+
+
+def test_exact_quantiles_shuffle_only_the_values_that_can_hold_them(spark):
+    values = spark.range(1000).selectExpr("id % 2 AS g", "CAST(id AS double) AS v")
+    plan = exact_quantiles(values, "v", [0.5], ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
