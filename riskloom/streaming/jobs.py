@@ -93,20 +93,34 @@ def add_partials(table: VersionedTable, new: DataFrame, n: int, meta: dict | Non
     table.write(new, n, {**(meta or {}), "part": part})
 
 
+def _add_new_records(table: VersionedTable, batch: DataFrame, n: int) -> DataFrame:
+    """Commit the distinct records of a batch that no version before ``n`` holds as version ``n``, and return them.
+
+    Copies share their due date, so only earlier files with due dates of the batch are read.
+    """
+    earlier = [path for version, path in table.committed().items() if version < n]
+    new = batch.distinct()
+    if earlier and not table.path(n):
+        first, last = batch.agg(F.min("due_date"), F.max("due_date")).first()
+        new = batch.subtract(table.spark.read.schema(INSTALLMENTS).parquet(*earlier).where(
+            F.col("due_date").isNull() | F.col("due_date").between(F.lit(first), F.lit(last))))
+    return table.spark.read.schema(INSTALLMENTS).parquet(table.write(new, n))
+
+
 def installment_dedupe_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
                               available_now: bool = True) -> DataFrame:
-    """Append each distinct installment record to ``out_dir/rows`` exactly once.
+    """Append each distinct installment record to the table ``out_dir/rows`` exactly once.
 
-    ``dropDuplicates`` over all six columns keeps the keys it has seen in the
-    state store, so a copy arriving in a later batch is dropped too; the file
-    sink and checkpoint make the output exactly-once across restarts.
+    A batch is compared with the records already in the table, so a copy arriving in a later batch is dropped too,
+    and no record is kept anywhere else. A batch repeated after a stop finds its version committed.
     """
-    rows = read_stream(spark, source, INSTALLMENTS, files_per_batch).dropDuplicates()
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", os.path.join(out_dir, "rows"))
+    table = VersionedTable(spark, os.path.join(out_dir, "rows"))
+    writer = (read_stream(spark, source, INSTALLMENTS, files_per_batch).writeStream
+              .foreachBatch(lambda batch, batch_id: _add_new_records(table, batch, batch_id + 1) and None)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _run(writer, available_now)
-    return spark.read.parquet(os.path.join(out_dir, "rows"))
+    found = list(table.committed().values())
+    return spark.read.schema(INSTALLMENTS).parquet(*found) if found else spark.createDataFrame([], INSTALLMENTS)
 
 
 def repayment_summary_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
@@ -116,14 +130,13 @@ def repayment_summary_stream(spark: SparkSession, source: str, out_dir: str, fil
     New distinct records of each micro-batch are reduced to additive per-loan
     counters and committed beside the earlier ones; the summary adds them up.
     """
-    table = VersionedTable(spark, os.path.join(out_dir, "partials"))
+    records, table = (VersionedTable(spark, os.path.join(out_dir, name)) for name in ("records", "partials"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not table.path(batch_id + 1):
-            add_partials(table, repayment_partials(batch), batch_id + 1)
+            add_partials(table, repayment_partials(_add_new_records(records, batch, batch_id + 1)), batch_id + 1)
 
-    rows = read_stream(spark, source, INSTALLMENTS, files_per_batch).dropDuplicates()
-    writer = (rows.writeStream.foreachBatch(merge)
+    writer = (read_stream(spark, source, INSTALLMENTS, files_per_batch).writeStream.foreachBatch(merge)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _run(writer, available_now)
     latest = current_partials(table)
