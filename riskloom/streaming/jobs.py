@@ -11,22 +11,20 @@ always see the last complete version.
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
 from riskloom.functions.expressions import risk_band, risk_tier
 from riskloom.operators.dedupe import nulls_last_struct
 from riskloom.operators.joins import attach_repayments, loan_book_join, unique_activity, unique_borrowers
 from riskloom.operators.master import apply_cleaning
 from riskloom.operators.repayment import finish_summary, repayment_partials, repayment_summary
+from riskloom.session import stage
 from riskloom.sources.schemas import INSTALLMENTS, LOAN_ACCOUNTS
 from riskloom.sources.store import VersionedTable, is_file, publish
 
@@ -151,48 +149,35 @@ def _first_loan_rows(stream: DataFrame) -> DataFrame:
     return stream.groupBy("loan_id").agg(F.min(nulls_last_struct(others)).alias("_first"))
 
 
-def _expand_first(first: DataFrame) -> DataFrame:
+def _expand_first(first: DataFrame, *more: str) -> DataFrame:
     others = [c for c in LOAN_ACCOUNTS.fieldNames() if c != "loan_id"]
-    return first.select("loan_id", *[F.col(f"_first.v{i}").alias(c) for i, c in enumerate(others)])
+    return first.select("loan_id", *more, *[F.col(f"_first.v{i}").alias(c) for i, c in enumerate(others)])
 
 
-def _order(row: str, columns: Sequence[tuple[str, bool]]) -> list[tuple]:
-    """Sort key of a row given as JSON: by each column's value, then NaN, then null. Columns are (name, whether a number)."""
-    values = json.loads(row)
-    key = []
-    for name, number in columns:
-        value = values.get(name)
-        if value is not None and number:
-            value = float(value)
-        key.append((2, 0) if value is None else (1, 0) if value != value else (0, value))
-    return key
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """The first of the rows kept for each loan."""
+    return rows.groupBy("loan_id").agg(F.min("_first").alias("_first"))
 
 
-def first_row_changes(stream: DataFrame) -> DataFrame:
-    """What each micro-batch changes in the table of every loan's first row, as rows with a ``sign``.
+def _first_row_changes(loans: VersionedTable, batch: DataFrame, n: int) -> DataFrame:
+    """What batch ``n`` changes in the table of every loan's first row, as rows with a ``sign``.
 
     A new loan gives its row with sign 1. A row that sorts before the one a loan had gives the old
     row with sign -1 and itself with sign 1. All other rows, repeated ones too, give nothing. So sums over sign
-    times a value are sums over one row per loan, and a batch costs what it brings, not what came before.
+    times a value are sums over one row per loan. The first rows that changed are committed as version ``n``.
     """
-    others = StructType([f for f in LOAN_ACCOUNTS if f.name != "loan_id"])
-    columns = [(f.name, isinstance(f.dataType, NumericType)) for f in others]
-
-    def change(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.get[0] if state.exists else None
-        first = old
-        for piece in pieces:
-            for row in piece["row"].unique():
-                if first is None or row != first and _order(row, columns) < _order(first, columns):
-                    first = row
-        if first != old:
-            state.update((first,))
-            yield pd.DataFrame({"sign": [1], "row": [first]} if old is None else {"sign": [-1, 1], "row": [old, first]})
-
-    # One column of text for the whole row: a loan's state is small, and pandas doesn't turn missing numbers into NaN.
-    changes = stream.select("loan_id", F.to_json(F.struct(*others.names)).alias("row")).groupBy("loan_id").applyInPandasWithState(
-        change, "sign int, row string", "row string", "append", GroupStateTimeout.NoTimeout)
-    return changes.select("sign", F.from_json("row", others).alias("row")).select("sign", "row.*")
+    changed = _first_loan_rows(batch)
+    earlier = current_partials(loans, n - 1, _first_rows)
+    if earlier is None:
+        changed = changed.withColumn("_old", F.lit(None).cast(changed.schema["_first"].dataType))
+    else:
+        old = earlier.select(F.col("loan_id").alias("_id"), F.col("_first").alias("_old"))
+        changed = changed.join(old, F.col("loan_id").eqNullSafe(F.col("_id")), "left").where("_old IS NULL OR _first < _old").drop("_id")
+    changed = stage(changed, "changed-loans")
+    add_partials(loans, changed.select("loan_id", "_first"), n, merge=_first_rows)
+    signed = changed.select("loan_id", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), "_first"), F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("_first")))).alias("r"))
+    return _expand_first(signed.select("loan_id", "r.*").where("_first IS NOT NULL"), "sign")
 
 
 def _signed_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -213,14 +198,14 @@ def _added(key: str) -> Callable[[DataFrame], DataFrame]:
 def _counting_stream(spark: SparkSession, source: str, out_dir: str, key: str, keyed: Callable[[DataFrame], DataFrame],
                      files_per_batch: int | None, available_now: bool) -> DataFrame:
     """Keep counters per ``key`` of every loan's first row. Each batch commits those of the keys that it changes."""
-    table = VersionedTable(spark, os.path.join(out_dir, "changes"))
+    loans, table = (VersionedTable(spark, os.path.join(out_dir, name)) for name in ("loans", "changes"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if not table.path(batch_id + 1):
-            add_partials(table, _signed_counts(keyed(batch), key), batch_id + 1, merge=_added(key))
+            changes = _first_row_changes(loans, batch, batch_id + 1)
+            add_partials(table, _signed_counts(keyed(changes), key), batch_id + 1, merge=_added(key))
 
-    changes = first_row_changes(read_stream(spark, source, LOAN_ACCOUNTS, files_per_batch))
-    writer = (changes.writeStream.outputMode("append").foreachBatch(write)
+    writer = (read_stream(spark, source, LOAN_ACCOUNTS, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     _run(writer, available_now)
     counts = current_partials(table, merge=_added(key))
@@ -233,7 +218,7 @@ def origination_trends_stream(spark: SparkSession, source: str, out_dir: str, fi
                               available_now: bool = True) -> DataFrame:
     """Monthly origination counts, amounts and default rate as loan records stream in.
 
-    The state store keeps each loan's first row, so a re-delivered or
+    Each loan's first row is kept beside the result, so a re-delivered or
     refreshed record replaces nothing it should not and counts once. A batch
     writes only the months in which it changes something.
     """

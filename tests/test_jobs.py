@@ -421,3 +421,12 @@ def test_changed_inputs_get_outputs_of_their_own(spark, small_dir, tmp_path):
     loans = spark.read.parquet(f"{small_dir}/loan_accounts.parquet")
     loans.limit(5).write.mode("append").parquet(str(tmp_path / "loan_accounts.parquet"))
     assert refresh.output_folder(spark, str(tmp_path), "out") != before
+
+
+def test_installment_and_loan_streams_keep_no_state_beside_their_tables(spark, small_dir, tmp_path):
+    raw = os.path.join(small_dir, "installments.parquet"), os.path.join(small_dir, "loan_accounts.parquet")
+    jobs.installment_dedupe_stream(spark, raw[0], str(tmp_path / "dedupe"))
+    jobs.repayment_summary_stream(spark, raw[0], str(tmp_path / "summary"))
+    jobs.origination_trends_stream(spark, raw[1], str(tmp_path / "trends"))
+    assert all((tmp_path / name / "_checkpoint").exists() for name in ("dedupe", "summary", "trends"))
+    assert not list(tmp_path.glob("*/_checkpoint/state"))
