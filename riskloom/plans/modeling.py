@@ -149,8 +149,10 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out default probabilities of the class-weighted logistic regression."""
-    return trained(spark, data_dir).test_scores["logistic"]
+    """Held-out default probabilities of the class-weighted logistic regression. No forest is grown for it."""
+    train = _training(spark, data_dir)
+    model = mdl.fit_logistic(mdl.with_weights(train, mdl.balanced_weights(train)))
+    return mdl.predict_default(model, split_master(spark, data_dir).where("split = 'test'"))
 
 
 def forest_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

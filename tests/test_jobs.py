@@ -430,3 +430,15 @@ def test_installment_and_loan_streams_keep_no_state_beside_their_tables(spark, s
     jobs.origination_trends_stream(spark, raw[1], str(tmp_path / "trends"))
     assert all((tmp_path / name / "_checkpoint").exists() for name in ("dedupe", "summary", "trends"))
     assert not list(tmp_path.glob("*/_checkpoint/state"))
+
+
+def test_logistic_scores_need_no_forest(spark, small_dir, trained_small, monkeypatch):
+    want = {r.loan_id: r.probability for r in trained_small.test_scores["logistic"].collect()}
+
+    def grow(*args, **kwargs):
+        raise AssertionError("a forest was grown")
+
+    monkeypatch.setattr(modeling.mdl, "_forest", grow)
+    monkeypatch.setattr(modeling, "trained", grow)
+    got = {r.loan_id: r.probability for r in modeling.logistic_default_model(spark, small_dir).collect()}
+    assert got == pytest.approx(want, abs=1e-6)
