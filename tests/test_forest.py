@@ -1,5 +1,55 @@
-from riskloom.operators import models
+import numpy as np
+import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 
+from riskloom.operators import forest, models
 
-def test_forest_keeps_no_node_number_per_loan_and_tree():
+
+def test_forest_keeps_no_node_number_per_loan_and_tree(spark):
     assert not models._forest().getCacheNodeIds()
+
+
+def _rows(spark, weight="1.0 + 2 * _label"):
+    """Made-up rows: the class follows from the first two of nine features."""
+    vectors = F.udf(lambda i: Vectors.dense([float(i * (j + 3) * 7919 % 101) for j in range(8)] + [float(i % 2)]), VectorUDT())
+    found = spark.range(3000).select("id", vectors("id").alias("features"), F.expr("double(id * 3 * 7919 % 101 + id * 4 * 7919 % 101 > 110)").alias("_label"))
+    return found.withColumn("weight", F.expr(weight))
+
+
+def test_forest_is_grown_from_counts_of_all_rows(spark, monkeypatch):
+    given = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, df: given.append(df.count()) or fit(self, df))
+    rows = _rows(spark)
+    model = forest.fit(models._forest(trees=12, depth=5), rows)
+    assert max(given, default=0) <= 2  # rows are counted, not copied with a number for every tree
+    assert model.getNumTrees == 12 and max(t.depth for t in model.trees) == 5
+    scored = model.transform(rows)
+    assert scored.where("prediction = _label").count() > 2700
+    assert set(np.argsort(model.featureImportances.toArray())[-2:]) == {0, 1}
+
+
+def test_forest_nodes_add_up_and_leaves_keep_enough_rows(spark):
+    model = forest.fit(models._forest(trees=4, depth=4), _rows(spark))
+
+    def check(node):
+        if node.subtreeDepth() == 0:
+            assert node.impurityStats().count() > 0 and node.impurityStats().rawCount() >= 20
+            return node.impurityStats().rawCount()
+        total = check(node.leftChild()) + check(node.rightChild())
+        assert total == node.impurityStats().rawCount()
+        return total
+
+    assert all(2700 < check(tree._call_java("rootNode")) < 3300 for tree in model.trees)
+
+
+def test_forest_refuses_weights_that_differ_within_a_class(spark):
+    with pytest.raises(ValueError, match="one weight per class"):
+        forest.fit(models._forest(trees=2), _rows(spark, "1.0 + id"))
+
+
+def test_few_distinct_values_get_a_cut_each():
+    assert forest._thresholds([0.0] * 990 + [1.0] * 10 + [5.0], 32).tolist() == [0.5, 3.0]
+    assert len(forest._thresholds(list(range(1001)), 32)) == 31
