@@ -20,6 +20,8 @@ CAPACITY = 4096
 PAIR_COST = 1 / 8192
 #: Tokens that are packed together; bounds a task's memory.
 BLOCK_TOKENS = 2 << 20
+#: Bytes of text that are encoded at a time. Where they end can decide which sequence a document goes to.
+ENCODED_BYTES = 1 << 20
 #: Words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -197,7 +199,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataFrame:
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             base += max((p[3] for p in pieces), default=-1) + 1
 
-        for rows in ta.blocks(batches):
+        for rows in ta.blocks(batches, limit=ENCODED_BYTES):
             found, bounds = encode(rows.column("text"))
             data, bounds = found.tobytes(), (4 * bounds).tolist()
             ids += rows.column("doc_id").to_pylist()

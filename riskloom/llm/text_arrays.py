@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that one step turns into arrays; a single longer text is its own step.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text that one step turns into arrays; a single longer text is its own step. A step takes about 45 times as
+#: much memory in each Python worker, and larger steps aren't faster.
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
