@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +22,7 @@ from riskloom.functions.expressions import risk_band, risk_tier
 from riskloom.operators.dedupe import nulls_last_struct
 from riskloom.operators.joins import attach_repayments, loan_book_join, unique_activity, unique_borrowers
 from riskloom.operators.master import apply_cleaning
+from riskloom.operators.models import predict_default
 from riskloom.operators.repayment import finish_summary, repayment_partials, repayment_summary
 from riskloom.session import stage
 from riskloom.sources.schemas import INSTALLMENTS, LOAN_ACCOUNTS
@@ -267,9 +267,7 @@ def loan_scoring_stream(spark: SparkSession, source: str, borrowers: DataFrame,
         if table.path(batch_id + 1):
             return
         joined = attach_repayments(loan_book_join(_expand_first(batch), b, a), summary)
-        scored = model.transform(apply_cleaning(joined, cleaning)).select(
-            "loan_id", "customer_id", "is_default",
-            vector_to_array(F.col("probability"))[1].alias("default_probability"))
+        scored = predict_default(model, apply_cleaning(joined, cleaning), ["loan_id", "customer_id", "is_default"], "default_probability")
         scored = scored.select("*", risk_tier(F.col("default_probability")).alias("predicted_risk_tier"), F.lit(batch_id).alias("batch"))
         add_partials(table, scored, batch_id + 1, merge=_latest_scores)
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
@@ -53,3 +54,11 @@ def test_forest_refuses_weights_that_differ_within_a_class(spark):
 def test_few_distinct_values_get_a_cut_each():
     assert forest._thresholds([0.0] * 990 + [1.0] * 10 + [5.0], 32).tolist() == [0.5, 3.0]
     assert len(forest._thresholds(list(range(1001)), 32)) == 31
+
+
+def test_fast_scores_equal_those_of_the_model(spark):
+    rows = _rows(spark)
+    model = forest.fit(models._forest(trees=12, depth=5), rows)
+    found = models.with_default_probability(model, model.transform(rows), "fast").select("fast", vector_to_array("probability")[1].alias("own"))
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("fast = own").count() == 3000 and found.distinct().count() > 20
