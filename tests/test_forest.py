@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
@@ -62,3 +63,12 @@ def test_fast_scores_equal_those_of_the_model(spark):
     found = models.with_default_probability(model, model.transform(rows), "fast").select("fast", vector_to_array("probability")[1].alias("own"))
     assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
     assert found.where("fast = own").count() == 3000 and found.distinct().count() > 20
+
+
+def test_features_marked_as_indicators_are_split_in_the_middle(spark):
+    """Made-up rows in which one indicator is rare."""
+    rows = spark.range(3000).select(F.expr("double(id)").alias("x"), F.expr("double(id = 7)").alias("i"))
+    marked = VectorAssembler(inputCols=["x", "o"], outputCol="features").transform(
+        OneHotEncoder(inputCol="i", outputCol="o", dropLast=False).fit(rows).transform(rows))
+    thresholds = forest.feature_thresholds(marked, 3, 32)
+    assert len(thresholds[0]) == 31 and [t.tolist() for t in thresholds[1:]] == [[0.5], [0.5]]

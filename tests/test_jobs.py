@@ -442,3 +442,17 @@ def test_logistic_scores_need_no_forest(spark, small_dir, trained_small, monkeyp
     monkeypatch.setattr(modeling, "trained", grow)
     got = {r.loan_id: r.probability for r in modeling.logistic_default_model(spark, small_dir).collect()}
     assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_importances_need_no_scored_loans(spark, small_dir, monkeypatch):
+    def score(*args, **kwargs):
+        raise AssertionError("loans were scored")
+
+    settings = modeling.mdl._forest
+    monkeypatch.setattr(modeling.mdl, "_forest", lambda trees: settings(trees=20))
+    monkeypatch.setattr(modeling, "_TRAINED", {})
+    for name in ("trained", "train_models"):
+        monkeypatch.setattr(modeling, name, score)
+    found = modeling.feature_importance(spark, small_dir).orderBy("rank").collect()
+    assert len(found) == 15 and "credit_score" in [r.feature for r in found[:3]]
+    assert [r.importance for r in found] == sorted((r.importance for r in found), reverse=True)
