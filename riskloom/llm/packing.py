@@ -22,8 +22,9 @@ PAIR_COST = 1 / 8192
 BLOCK_TOKENS = 2 << 20
 #: Bytes of text that are encoded at a time. Where they end can decide which sequence a document goes to.
 ENCODED_BYTES = 1 << 20
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+#: Words after which a Python worker forgets those that it hasn't met since the last time. It holds twice as many at most,
+#: apart from those of one step, at about 250 bytes each.
+KNOWN_WORDS = 150_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -53,6 +54,7 @@ class WordEncoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
 
     def _encode_joined(self, words: list[str], between: str, ends: Callable[[np.ndarray], np.ndarray], skip: int) -> None:
         """Encode words in long texts. ends: tells the last id of each word, or the mark after it, which skip leaves out."""
@@ -94,11 +96,12 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         used = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > KNOWN_WORDS:
-            self._known = {"": b""}
+            self._known, self._older = {"": b""}, self._known
         found = list(map(self._known.get, used))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        self._learn([used[i] for i in new])
-        for i in new:
+        missed = [i for i, ids in enumerate(found) if ids is None]
+        self._known |= {used[i]: self._older[used[i]] for i in missed if used[i] in self._older}
+        self._learn([used[i] for i in missed if used[i] not in self._known])
+        for i in missed:
             found[i] = self._known[used[i]]
         ids = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
