@@ -23,7 +23,7 @@ from riskloom.operators.dedupe import nulls_last_struct
 from riskloom.operators.joins import attach_repayments, loan_book_join, unique_activity, unique_borrowers
 from riskloom.operators.master import apply_cleaning
 from riskloom.operators.models import predict_default
-from riskloom.operators.repayment import finish_summary, repayment_partials, repayment_summary
+from riskloom.operators.repayment import finish_summary, merge_partials, repayment_partials, repayment_summary
 from riskloom.session import stage
 from riskloom.sources.schemas import INSTALLMENTS, LOAN_ACCOUNTS
 from riskloom.sources.store import VersionedTable, is_file, publish
@@ -52,17 +52,6 @@ def _run(writer, available_now: bool = True, timeout: float | None = None):
     return q
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine additive repayment counters into one row per loan (sums add, maxima take the larger).
-
-    A grouped aggregate: rows are combined map-side before the shuffle, so a
-    loan id with very many records stays cheap.
-    """
-    return partials.groupBy("loan_id").agg(
-        F.sum("rows").alias("rows"), F.sum("missed").alias("missed"), F.sum("late_sum").alias("late_sum"),
-        F.sum("late_count").alias("late_count"), F.max("late_max").alias("late_max"))
-
-
 def current_partials(table: VersionedTable, n: int | None = None, merge: Callable[[DataFrame], DataFrame] = merge_partials) -> DataFrame | None:
     """The counters as of version ``n`` (the last by default); None before the first version.
 

@@ -22,7 +22,7 @@ from riskloom.operators import segmentation as seg
 from riskloom.operators.cleaning import apply_caps, exact_quantiles, group_median_fill, winsor_caps
 from riskloom.operators.dedupe import count_duplicates, dedupe_first
 from riskloom.operators.features import tenure_years
-from riskloom.operators.repayment import repayment_summary
+from riskloom.operators.repayment import distinct_installments, repayment_summary
 from riskloom.operators.sampling import class_quotas, mask_shares, stratified_split
 from riskloom.operators.schedule import installment_schedule
 from riskloom.sources.schemas import INSTALLMENTS
@@ -91,6 +91,30 @@ def test_repayment_summary_example_and_repeats(spark):
     assert out["S"]["avg_days_late"] is None and out["S"]["max_days_late"] is None
 
 
+def test_repayment_summary_shuffles_a_loan_once_and_spreads_large_ones(spark):
+    day = dt.date(2024, 1, 1)
+    # Made-up records: one loan with most of them, one without an id, 150 small ones, and every record twice.
+    rows = [("BIG", i, day, 5.0, "Paid", i % 7) for i in range(3000)] + [(None, 1, day, 5.0, "Missed", None)]
+    rows += [(f"L{i}", n, day, 5.0, "Missed" if n else "Paid", n) for i in range(150) for n in range(2)]
+    records = spark.createDataFrame(rows + rows, INSTALLMENTS)
+    summary = repayment_summary(records)
+    got = {r["loan_id"]: (r["total_installments_due"], r["missed_installments"], r["max_days_late"]) for r in summary.collect()}
+    assert got == {"BIG": (3000, 0, 6), None: (1, 1, None), **{f"L{i}": (2, 1, 1) for i in range(150)}}
+    # What is shuffled by all columns scatters a loan's records over all tasks, and they are shuffled again.
+    plan = summary.select("*")._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and not any("emi_amount" in line for line in shuffles)
+
+
+def test_installments_are_compared_after_the_shuffle(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("L", 1, day, 0.0, "Paid", 0), ("L", 1, day, -0.0, "Paid", 0), ("L", 1, day, 1.0, "Paid", 0), (None, None, day, 1.0, "Paid", None)]
+    found = distinct_installments(spark.createDataFrame(rows + rows, INSTALLMENTS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert found.count() == 3
+
+
 def test_group_median_fill_keeps_null_groups(spark):
     df = spark.createDataFrame([("a", 10.0), ("a", 30.0), ("a", None), ("b", None), (None, None), (None, 5.0)],
                                "g string, v double")
