@@ -24,7 +24,7 @@ BLOCK_TOKENS = 2 << 20
 ENCODED_BYTES = 1 << 20
 #: Words after which a Python worker forgets those that it hasn't met since the last time. It holds twice as many at most,
 #: apart from those of one step, at about 250 bytes each.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 300_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
