@@ -23,7 +23,7 @@ from riskloom.operators.dedupe import nulls_last_struct
 from riskloom.operators.joins import attach_repayments, loan_book_join, unique_activity, unique_borrowers
 from riskloom.operators.master import apply_cleaning
 from riskloom.operators.models import predict_default
-from riskloom.operators.repayment import finish_summary, merge_partials, repayment_partials, repayment_summary
+from riskloom.operators.repayment import distinct_installments, finish_summary, merge_partials, repayment_partials, repayment_summary
 from riskloom.session import stage
 from riskloom.sources.schemas import INSTALLMENTS, LOAN_ACCOUNTS
 from riskloom.sources.store import VersionedTable, is_file, publish
@@ -86,7 +86,7 @@ def _add_new_records(table: VersionedTable, batch: DataFrame, n: int) -> DataFra
     Copies share their due date, so only earlier files with due dates of the batch are read.
     """
     earlier = [path for version, path in table.committed().items() if version < n]
-    new = batch.distinct()
+    new = distinct_installments(batch)
     if earlier and not table.path(n):
         first, last = batch.agg(F.min("due_date"), F.max("due_date")).first()
         new = batch.subtract(table.spark.read.schema(INSTALLMENTS).parquet(*earlier).where(
